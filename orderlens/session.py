@@ -62,3 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
+
+
+def materialize(df):
+    """Cut the lineage of a small, reused intermediate with a reliable checkpoint in
+    the shared folder, so later branches read it instead of recomputing it and a lost
+    executor cannot force a recomputation from the sources."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
