@@ -44,10 +44,12 @@ def with_line_measures(lines: DataFrame) -> DataFrame:
 def fact_sales(lines: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:
     """Every fact line with the anomaly flag and the 14 derived columns.
 
-    ``lines`` are fact lines (stripped text).  The high-value threshold is a
+    ``lines`` are fact lines (stripped text); columns beyond the 21 line columns
+    (such as a source file name) are carried after the derived ones.  The high-value threshold is a
     one-value scalar subquery over the same lines.
     """
     threshold = sales_quantile(lines, quantile)
+    passthrough = [c for c in lines.columns if c not in LINE_COLUMNS]
     enriched = lines.select(
         *LINE_COLUMNS,
         is_anomaly().alias("is_anomaly"),
@@ -64,8 +66,10 @@ def fact_sales(lines: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataF
         F.col("sub_category").alias("sub_category_clean"),
         clean_label("region").alias("region_clean"),
         F.coalesce(F.col("sales") > threshold, F.lit(False)).alias("is_high_value_order"),
+        *passthrough,
     )
-    return enriched.withColumn("profit_tier", M.etl_profit_tier("margin_pct", "profit"))
+    enriched = enriched.withColumn("profit_tier", M.etl_profit_tier("margin_pct", "profit"))
+    return enriched.select(*FACT_COLUMNS, *passthrough)
 
 
 def high_value_threshold(raw: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:

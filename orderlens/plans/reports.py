@@ -206,3 +206,52 @@ def discount_margin_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discount_margin_fit_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.discount_margin_fit_sampled(_fact(spark, base_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def sales_p75_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderlens.operators import approx
+
+    return approx.sales_p75_approx(_raw(spark, base_dir))
+
+
+def monthly_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderlens.operators import approx
+
+    return approx.monthly_customers_approx(_raw(spark, base_dir))
+
+
+def top_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderlens.operators import approx
+
+    return approx.top_products_approx(_raw(spark, base_dir))
+
+
+# ---------------------------------------------------------------- stored fact
+
+
+FACT_STORE_FOLDER = "fact_store"
+RELOAD_COLUMNS = [
+    "row_id", "order_id", "order_date", "sales", "profit", "margin_pct",
+    "order_year", "order_month", "is_anomaly", "profit_tier",
+]
+
+
+def fact_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the fact and summary of the order lines, then read both back as the
+    dashboard does; reading fails when the stored fact is missing."""
+    import os
+
+    from orderlens.session import shared_dir
+    from orderlens.sources import fact_store
+
+    root = os.path.join(shared_dir(spark), FACT_STORE_FOLDER)
+    fact_path, summary_path = os.path.join(root, "fact_sales"), os.path.join(root, "exec_summary")
+    fact = enrich.fact_sales(_fact(spark, base_dir))
+    fact_store.write_fact(fact, fact_path)
+    stored = fact_store.read_fact(spark, fact_path, enrich.FACT_COLUMNS)
+    fact_store.write_summary(reports.exec_summary(stored), summary_path)
+    fact_store.read_summary(spark, summary_path)
+    return stored.select(*RELOAD_COLUMNS)

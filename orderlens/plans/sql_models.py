@@ -3,9 +3,15 @@ the order-line table."""
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import lines, marts
+from orderlens.plans.ingest import load_raw_table
+from orderlens.session import shared_dir
 from orderlens.sources import tables
 
 
@@ -85,3 +91,75 @@ def row_hash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product and customer ids with more than one descriptive tuple."""
     return marts.dimension_key_conflicts(_staged(spark, base_dir))
+
+
+# ---------------------------------------------------------------- published views
+
+
+
+MODEL_FOLDER = "sql_models"
+VIEW_NAMES = [
+    "stg_orders", "stg_products", "stg_customers", "stg_geography",
+    "int_sales_enriched", "int_monthly_summary",
+    "mart_exec_kpis", "mart_regional_performance", "mart_product_performance",
+    "mart_segment_analysis", "mart_state_performance",
+]
+
+# An example of the ad hoc questions the marts answer: each year's leading region.
+DEFAULT_MART_QUESTION = """
+SELECT order_year, region, total_revenue, margin_pct, yoy_growth
+FROM mart_regional_performance
+WHERE revenue_rank = 1
+ORDER BY order_year
+LIMIT 10
+"""
+
+
+def publish_views(raw: DataFrame) -> dict[str, DataFrame]:
+    """Register the staging, intermediate and mart layers over a raw order-line table
+    as temporary views, so they answer ``spark.sql`` queries by name."""
+    stg = lines.staged_lines(raw)
+    enriched = marts.int_sales_enriched(stg)
+    frames = {
+        "stg_orders": stg,
+        "stg_products": marts.stg_products(stg),
+        "stg_customers": marts.stg_customers(stg),
+        "stg_geography": marts.stg_geography(stg),
+        "int_sales_enriched": enriched,
+        "int_monthly_summary": marts.int_monthly_summary(enriched),
+        "mart_exec_kpis": marts.mart_exec_kpis(enriched),
+        "mart_regional_performance": marts.mart_regional_performance(enriched),
+        "mart_product_performance": marts.mart_product_performance(enriched),
+        "mart_segment_analysis": marts.mart_segment_analysis(enriched),
+        "mart_state_performance": marts.mart_state_performance(enriched),
+    }
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return frames
+
+
+def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
+    """(view_name, row_count) for each published view, in one job."""
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("view_name"), "row_count")
+              for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def sql_models_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the export files into the raw table (replaced on rerun), publish the eleven
+    views over it and report each view's row count."""
+    path = os.path.join(shared_dir(spark), MODEL_FOLDER, "raw_order_lines")
+    raw = load_raw_table(spark, tables.export_lines(spark, base_dir), path)
+    publish_views(raw)
+    return view_row_counts(spark, VIEW_NAMES)
+
+
+def run_mart_query(spark: SparkSession, raw: DataFrame, question: str) -> DataFrame:
+    """Publish the views over ``raw`` and answer one SQL question over them."""
+    publish_views(raw)
+    return spark.sql(question)
+
+
+def mart_adhoc_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer an ad hoc question (select, filter, limit) over the marts of the order lines."""
+    return run_mart_query(spark, tables.order_lines(spark, base_dir), DEFAULT_MART_QUESTION)
