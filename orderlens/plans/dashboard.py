@@ -37,3 +37,11 @@ def slice_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def slice_region_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional revenue, mean margin and tier within every saved view."""
     return slicing.slice_region_revenue(_fact(spark, base_dir), tables.filter_sets(spark, base_dir))
+
+
+def dashboard_slice_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dashboard panel for every saved view, as one long table."""
+    from orderlens.operators import panels
+
+    raw = tables.order_lines(spark, base_dir)
+    return panels.dashboard_slice_panels(lines.fact_lines(raw), tables.filter_sets(spark, base_dir), raw)

@@ -56,3 +56,27 @@ def test_approximate_aggregates_within_bounds(spark, sf001):
     sums = dict(duckdb.sql(f"SELECT product_id, sum(sales) FROM '{path}' WHERE product_id IS NOT NULL GROUP BY 1").fetchall())
     assert {p for p, s in sums.items() if s is not None and s >= 0.01 * total} <= heavy
     assert all(sums[p] >= 0.009 * total for p in heavy)
+
+
+def test_dashboard_panels_agree_with_single_view_queries(spark, sf001):
+    from orderlens.operators import insights, lines
+    from orderlens.plans import dashboard
+
+    panels = dashboard.dashboard_slice_panels(spark, sf001).cache()
+    for filter_id in (1, 2, 3):
+        got = {r.metric: r.value for r in panels.where(
+            f"panel = 'discount_margin_fit' AND filter_id = {filter_id}").collect()}
+        ids = dashboard.slice_filter(spark, sf001, filter_id).select("row_id").distinct()
+        view_lines = lines.fact_lines(tables.order_lines(spark, sf001)).join(ids, "row_id", "left_semi")
+        fit = insights.discount_margin_fit(view_lines).collect()[0]
+        if fit.slope is None:
+            assert got.get("slope") is None
+        else:
+            assert got["slope"] == pytest.approx(fit.slope, rel=1e-6)
+            assert got["intercept"] == pytest.approx(fit.intercept, rel=1e-6)
+        seg = {r.key: r.value for r in panels.where(f"panel = 'segment' AND filter_id = {filter_id}").collect()}
+        expected = {r.segment: r.revenue for r in insights.revenue_by_segment(view_lines).collect()}
+        assert seg.keys() == expected.keys()
+        for k, v in expected.items():
+            assert seg[k] == pytest.approx(v, rel=1e-9) if v is not None else seg[k] is None
+    panels.unpersist()
