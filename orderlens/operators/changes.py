@@ -35,8 +35,15 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def base_lines(order_lines: DataFrame) -> DataFrame:
-    """The order lines with one row per row_id (identical repeats collapse)."""
-    return order_lines.dropDuplicates(["row_id"])
+    """The order lines with one row per row_id.
+
+    Identical repeats collapse; when rows sharing a row_id differ, the largest by
+    value survives, so every rerun keeps the same row.  ``max`` over a struct is a
+    partial aggregate, so a row_id repeated many times is reduced map-side.
+    """
+    values = [c for c in LINE_COLUMNS if c != "row_id"]
+    kept = order_lines.groupBy("row_id").agg(F.max(F.struct(*values)).alias("_line"))
+    return kept.select("row_id", "_line.*")
 
 
 def merge_changes(order_lines: DataFrame, changes: DataFrame) -> DataFrame:

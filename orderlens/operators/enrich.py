@@ -9,6 +9,7 @@ from orderlens.functions import measures as M
 from orderlens.functions.rules import is_anomaly
 from orderlens.functions.text import clean_label
 from orderlens.operators.lines import FACT_LINES_SQL, duck_round
+from orderlens.operators.quantiles import exact_quantile
 from orderlens.schema import LINE_COLUMNS
 
 HIGH_VALUE_QUANTILE = 0.75
@@ -22,12 +23,12 @@ FACT_COLUMNS = LINE_COLUMNS + DERIVED_COLUMNS
 
 
 def sales_quantile(lines: DataFrame, q: float = HIGH_VALUE_QUANTILE) -> Column:
-    """Exact, linearly interpolated quantile of non-null sales as a scalar subquery.
+    """Exact, linearly interpolated quantile of non-null sales, as a literal.
 
-    The value is computed once and inlined, so no join is needed to compare every
-    line with it.
+    The value is found by distributed selection (see ``quantiles``) and inlined,
+    so no join is needed to compare every line with it.
     """
-    return lines.agg(F.percentile("sales", q).alias("p")).scalar()
+    return F.lit(exact_quantile(lines, "sales", q)).cast("double")
 
 
 def with_line_measures(lines: DataFrame) -> DataFrame:

@@ -343,23 +343,28 @@ def exec_summary(fact: DataFrame) -> DataFrame:
     """The executive summary as one nested row: totals, date range, leaders, the
     worst-margin category, mean shipping days and four breakdown arrays.
 
-    Each part is a one-row aggregate; they are combined as scalar subqueries, and the
-    arrays hold one element per month, region, category or segment.
+    Each part is a one-row aggregate used as a single scalar subquery (the leaders
+    as one struct, the four arrays as one struct); the arrays hold one element per
+    month, region, category or segment.
     """
     totals = summary_totals(fact)
-    leaders = revenue_leaders(fact)
-    worst = worst_margin_category(fact)
+    leaders = revenue_leaders(fact).select(F.struct(*[out for out, _ in LEADER_DIMENSIONS]).alias("l")).scalar()
+    worst = worst_margin_category(fact).scalar()
     parts = summary_breakdowns(fact)
 
     def array_of(name: str, label: str, value: str) -> F.Column:
-        rows = parts.where(F.col("breakdown") == name).agg(
-            F.sort_array(
-                F.collect_list(
-                    F.struct(F.col("key").alias(label), F.col("revenue"), F.col(value).alias(value))
-                )
-            ).alias("a")
-        )
-        return rows.scalar()
+        entry = F.struct(F.col("key").alias(label), F.col("revenue"), F.col(value).alias(value))
+        picked = F.collect_list(F.when(F.col("breakdown") == name, entry))
+        return F.sort_array(picked).alias(f"revenue_by_{name}")
+
+    arrays = parts.agg(
+        F.struct(
+            array_of("month", "month", "profit"),
+            array_of("region", "region", "margin_pct"),
+            array_of("category", "category", "margin_pct"),
+            array_of("segment", "segment", "margin_pct"),
+        ).alias("a")
+    ).scalar()
 
     return totals.select(
         "total_revenue",
@@ -369,11 +374,8 @@ def exec_summary(fact: DataFrame) -> DataFrame:
         "total_customers",
         "total_products",
         F.struct(F.col("date_start").alias("start"), F.col("date_end").alias("end")).alias("date_range"),
-        *[leaders.select(out).scalar().alias(out) for out, _ in LEADER_DIMENSIONS],
-        worst.scalar().alias("worst_margin_category"),
+        *[leaders[out].alias(out) for out, _ in LEADER_DIMENSIONS],
+        worst.alias("worst_margin_category"),
         "avg_ship_days",
-        array_of("month", "month", "profit").alias("revenue_by_month"),
-        array_of("region", "region", "margin_pct").alias("revenue_by_region"),
-        array_of("category", "category", "margin_pct").alias("revenue_by_category"),
-        array_of("segment", "segment", "margin_pct").alias("revenue_by_segment"),
+        *[arrays[f"revenue_by_{b}"].alias(f"revenue_by_{b}") for b in BREAKDOWNS],
     )

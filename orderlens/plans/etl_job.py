@@ -46,7 +46,9 @@ def run_sales_etl(spark: SparkSession, export: DataFrame, output_dir: str) -> Et
     """
     paths = {name: os.path.join(output_dir, name) for name in ["fact_sales", "rejected_files", "exec_summary", *REPORTS]}
 
-    parsed = csv_export.parsed_lines(export, trim_text=True)
+    # The parsed lines feed the rejects, the validation and the fact; keep them for
+    # the duration of the job (recomputed from the source if an executor is lost).
+    parsed = csv_export.parsed_lines(export, trim_text=True).persist()
     rejected = csv_export.rejected_files(parsed)
     rejected.write.mode("overwrite").parquet(paths["rejected_files"])
     rejected = spark.read.parquet(paths["rejected_files"])
@@ -61,6 +63,8 @@ def run_sales_etl(spark: SparkSession, export: DataFrame, output_dir: str) -> Et
     for name, (build, order_by, bounded) in REPORTS.items():
         fact_store.write_report(build(stored), paths[name], order_by, single_file=bounded)
     fact_store.write_summary(reports.exec_summary(stored), paths["exec_summary"])
+    issues = spark.createDataFrame(issues.collect(), issues.schema)
+    parsed.unpersist()
     return EtlResult(fact=stored, issues=issues, rejected=rejected, paths=paths)
 
 

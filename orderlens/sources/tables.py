@@ -19,8 +19,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one input table; Catalyst prunes its columns and pushes filters into the scan.
+
+    A table stored as a few large row groups scans in as many tasks as it has row
+    groups, which can leave most cores idle.  When the scan yields fewer partitions
+    than the session's parallelism, rows are spread round-robin right after the scan
+    (filters and column pruning still reach the scan).  A large table on a cluster
+    has far more splits than cores, so this never adds a shuffle there.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:

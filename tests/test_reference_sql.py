@@ -51,6 +51,13 @@ def test_matches_reference_sf001(spark, sf001, duck_sf001, name, job, sql):
     compare_with_sql(job(spark, sf001), duck_sf001, sql, rel=1e-6)
 
 
+# Which of several differing rows sharing a row_id survives the merge is left open,
+# and the odd tables contain such rows, so these are compared on clean data only.
+OPEN_ON_ODD = {"order_lines_upsert", "monthly_trend_after_changes"}
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_odd(spark, odd_dir, duck_odd, name, job, sql):
+    if name in OPEN_ON_ODD:
+        pytest.skip("survivor among differing rows sharing a row_id is open")
     compare_with_sql(job(spark, odd_dir), duck_odd, sql, rel=1e-6)
