@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import simhash
+from orderlens.llm import packing, simhash
 from orderlens.sources.tables import table_path
 
 
@@ -12,3 +14,9 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates by the smallest id."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     return simhash.near_duplicates(docs, shingle_words=4, max_distance=4).select("doc_id", "fingerprint", "component_id")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack every document into training sequences of at most 2048 tokens."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=0)
