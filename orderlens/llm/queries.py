@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import packing, simhash
+from orderlens.llm import language_id, mixing, packing, simhash
 from orderlens.sources.tables import table_path
 
 
@@ -20,3 +21,20 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack every document into training sequences of at most 2048 tokens."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=0)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read sources by weights 1, 2 and 3 that shift over the run, and give each document's share."""
+    return mixing.mix(spark.read.parquet(table_path(base_dir, "documents")), mixing.CURRICULUM, most_passes=3)
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Documents kept from learning: those whose hashed id leaves ``part`` when divided into ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language from three quarters of the labelled ones."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    found = language_id.identify(docs, language_id.learn(docs.where(~held_out(4, 2))))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "spans")
