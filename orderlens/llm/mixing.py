@@ -21,7 +21,7 @@ from orderlens.session import materialize
 #: Passes over a source at most.
 MOST_PASSES = 3
 #: Documents of a block, whose running total one task takes.
-BLOCK_DOCUMENTS = 50_000
+BLOCK_DOCUMENTS = 4096
 WHITE = "\\t\\n\\x0B\\f\\r "
 #: Weights of the sources in order, repeating, for each third of the run; their means are 1, 2 and 3.
 CURRICULUM = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_id, mixing, packing, simhash
+from orderlens.llm import language_id, mixing, packing, quality_classifier, simhash, toxicity
 from orderlens.sources.tables import table_path
 
 
@@ -38,3 +38,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     found = language_id.identify(docs, language_id.learn(docs.where(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels."""
+    docs, labels = (spark.read.parquet(table_path(base_dir, name)) for name in ("documents", "labels"))
+    machine = toxicity.learn(docs, labels.where(~held_out(5, 0)).select("doc_id", F.col("toxic").alias("label")))
+    return predicted(toxicity.score(docs, machine), held_out(5, 0), 0.5)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for quality, learning from three quarters of the labels."""
+    docs, labels = (spark.read.parquet(table_path(base_dir, name)) for name in ("documents", "labels"))
+    machine = quality_classifier.learn(docs, labels.where(~held_out(4, 2)).select("doc_id", F.col("quality").alias("label")))
+    return predicted(quality_classifier.score(docs, machine), held_out(4, 2), 0.7)
+
+
+def predicted(scores: DataFrame, held: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
