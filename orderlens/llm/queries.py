@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_id, mixing, packing, quality_classifier, simhash, toxicity
+from orderlens.llm import language_id, mixing, packing, quality_classifier, quality_rules, simhash, toxicity
 from orderlens.sources.tables import table_path
 
 
@@ -56,3 +56,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predicted(scores: DataFrame, held: Column, threshold: float) -> DataFrame:
     return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every document by counts and by its divergence from the corpus's languages."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return quality_rules.judge(docs, quality_rules.learn_references(docs))
