@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_id, mixing, packing, quality_classifier, quality_rules, simhash, toxicity
+from orderlens.llm import language_id, mixing, packing, quality_classifier, quality_rules, simhash, toxicity, vector_search
 from orderlens.sources.tables import table_path
 
 
@@ -62,3 +62,10 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge every document by counts and by its divergence from the corpus's languages."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     return quality_rules.judge(docs, quality_rules.learn_references(docs))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    table = spark.read.parquet(table_path(base_dir, "embeddings"))
+    vectors = table.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
