@@ -188,3 +188,17 @@ def score(docs: DataFrame, machine: Machine, features: Callable) -> DataFrame:
         return lambda doc_id, *values: [(doc_id, machine.score(hashed(features(*values), memo)))]
 
     return map_rows(docs, start, schema)
+
+
+def keep(docs: DataFrame, machine: Machine, features: Callable, columns: list[str], threshold: float) -> DataFrame:
+    """The whole rows of ``docs`` whose ``columns`` give a score of ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, machine = WordMemo(lambda feature: zlib.crc32(feature)), shared.value
+        for batch in batches:
+            rows = zip(*(batch.column(batch.schema.names.index(c)) for c in columns), strict=True)
+            kept = [machine.score(hashed(features(*(v.as_py() for v in row)), memo)) >= threshold for row in rows]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -65,3 +65,8 @@ def score(docs: DataFrame, machine: factorization.Machine) -> DataFrame:
     Repeated rows and rows without ``doc_id`` are scored like others.
     """
     return factorization.score(columns(docs), machine, features)
+
+
+def keep_good(docs: DataFrame, machine: factorization.Machine, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+    return factorization.keep(docs, machine, features, ["text", "n_chars"], threshold)

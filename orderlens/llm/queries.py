@@ -7,9 +7,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_id, mixing, packing, quality_classifier, quality_rules, simhash, toxicity, vector_search
+from orderlens.llm import (
+    language_id,
+    mixing,
+    packing,
+    pseudonyms,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from orderlens.sources.tables import table_path
 
+#: Hosts and paths that pages are taken from or not; the longest that fits decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates by the smallest id."""
@@ -17,10 +37,14 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicates(docs, shingle_words=4, max_distance=4).select("doc_id", "fingerprint", "component_id")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack every document into training sequences of at most 2048 tokens."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=0)
+    return packing.pack(docs, tokenizer_file(), capacity=2048, end_id=0)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +93,20 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     table = spark.read.parquet(table_path(base_dir, "embeddings"))
     vectors = table.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decide by its URL whether each page is taken."""
+    pages = spark.read.parquet(table_path(base_dir, "pages"))
+    return url_filter.judge(pages, url_filter.rule_table(spark, URL_RULES))
+
+
+def pseudonym_key() -> str:
+    """The secret that pseudonyms depend on; set it in ``PSEUDONYM_KEY`` outside of trials."""
+    return os.environ.get("PSEUDONYM_KEY", "for trials only")
+
+
+def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the personal data in its text replaced."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return pseudonyms.pseudonymise(docs, pseudonym_key()).select("doc_id", "text")
