@@ -1,4 +1,8 @@
-"""From raw documents to training sequences, one written stage after another."""
+"""From raw documents to training sequences.
+
+Every stage gets what the one before it kept, written as Parquet and read again, so that a stage
+that fails can be repeated from there.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,50 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import simhash
+from orderlens.llm import mixing, packing, pseudonyms, quality_classifier, queries, simhash
 from orderlens.session import shared_dir
 from orderlens.sources.tables import table_path
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents and drop those that score low."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    return quality_classifier.keep_good(docs, quality_classifier.learn(docs, labels), threshold=0.5)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give personal data pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(docs, queries.pseudonym_key())
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat and order the documents so that each source meets its share over the run."""
+    return mixing.in_training_order(docs, mixing.mix(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place all documents in sequences of at most 2048 tokens."""
+    return packing.pack(docs, queries.tokenizer_file(), capacity=2048, end_id=0)
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("keep good documents", keep_good_documents),
     ("drop near duplicates", drop_near_duplicates),
+    ("replace personal data", replace_personal_data),
+    ("mix sources", mix_sources),
+    ("pack sequences", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``sf_dir``; each is written to the shared folder and read again."""
+    """Apply the stages to the documents of ``sf_dir``; returns the packed pieces."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     folder = os.path.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex[:12]}")
     for number, (_, stage) in enumerate(STAGES):
