@@ -25,23 +25,15 @@ def nan_to_null(col: Column | str) -> Column:
 
 
 def line_margin(sales: Column | str = "sales", profit: Column | str = "profit") -> Column:
-    """Line margin in percent: 0 at zero sales, profit / sales * 100 otherwise, null on null input."""
+    """Line margin in percent: 0 at zero sales whatever the profit, else profit / sales * 100, null on null input."""
     s, p = _c(sales), _c(profit)
-    return (
-        F.when(s.isNull() | p.isNull(), null_double())
-        .when(s == 0, F.lit(0.0))
-        .otherwise(F.try_divide(p, s) * 100.0)
-    )
+    return F.when(s == 0, F.lit(0.0)).otherwise(F.try_divide(p, s) * 100.0)
 
 
 def unit_price(sales: Column | str = "sales", quantity: Column | str = "quantity") -> Column:
-    """Sales per unit: 0 at zero quantity, null on null input."""
+    """Sales per unit: 0 at zero quantity whatever the sales, else null on null input."""
     s, q = _c(sales), _c(quantity)
-    return (
-        F.when(s.isNull() | q.isNull(), null_double())
-        .when(q == 0, F.lit(0.0))
-        .otherwise(F.try_divide(s.cast("double"), q.cast("double")))
-    )
+    return F.when(q == 0, F.lit(0.0)).otherwise(F.try_divide(s.cast("double"), q.cast("double")))
 
 
 def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
@@ -137,17 +129,17 @@ def ship_days(ship: Column | str = "ship_date", order: Column | str = "order_dat
 
 
 def exact_ratio(numerator: Column | str, denominator: Column | str, places: int, scale: int = 1) -> Column:
-    """round(numerator * scale / denominator, places) computed in decimal arithmetic,
-    returned as a double; null when the denominator is 0 or null.
+    """round(numerator * scale / denominator, places) of two amounts in cents, as a double;
+    null when the denominator is 0 or null.
 
-    Inputs that are exact cents (or counts) then round on their true quotient, so a
-    half such as 59.555 goes away from zero instead of following its binary double.
+    Both are taken as whole cents and divided as whole numbers, with half the divisor added
+    first, so the true quotient is rounded once and exact halves go away from zero.
     """
-    num = _c(numerator).cast("decimal(28,2)")
-    den = _c(denominator).cast("decimal(28,2)")
-    if scale != 1:
-        num = num * F.lit(scale).cast("decimal(5,0)")
-    return F.round(F.try_divide(num, den), places).cast("double")
+    num, den = ((_c(c).cast("decimal(20,2)") * 100).cast("decimal(20,0)") for c in (numerator, denominator))
+    scaled = F.abs(num) * F.lit(2 * scale * 10**places).cast("decimal(10,0)") + F.abs(den)
+    steps = F.call_function("div", scaled, F.nullif(F.abs(den), F.lit(0).cast("decimal(20,0)")) * 2)
+    sign = F.when((num < 0) != (den < 0), -1).otherwise(1)
+    return sign * steps / float(10**places)
 
 
 def exact_mean(col: Column | str, places: int) -> Column:

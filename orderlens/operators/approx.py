@@ -2,9 +2,7 @@
 
 * ``sales_p75_approx``: a Greenwald-Khanna style sketch (``percentile_approx``)
   instead of the exact percentile, whose buffer holds every distinct value.
-* ``monthly_customers_approx``: HyperLogLog++ per month; months whose estimate is
-  small are recounted exactly, so small counts are exact and large ones are within
-  the sketch's error.
+* ``monthly_customers_approx``: one HyperLogLog sketch per month.
 * ``top_products_approx``: products holding at least a given share of revenue.
 """
 
@@ -17,10 +15,8 @@ from orderlens.functions.measures import order_month
 
 # Rank error of the quantile sketch is about 1 / ACCURACY of the row count.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Months whose estimate is below this are counted exactly.
-EXACT_BELOW = 1_000
+# Logarithm of the buckets of a distinct-count sketch; 14 gives an error below 1%.
+DISTINCT_BUCKETS = 14
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -33,19 +29,14 @@ def sales_p75_approx(raw: DataFrame, q: float = 0.75, accuracy: int = QUANTILE_A
     )
 
 
-def monthly_customers_approx(raw: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct customers per ``yyyy-MM`` month; small months are exact."""
-    keyed = raw.select(order_month().alias("order_month"), "customer_id")
-    approx = keyed.groupBy("order_month").agg(F.approx_count_distinct("customer_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select(F.col("order_month").alias("_m"))
-    exact = (
-        keyed.join(small, keyed["order_month"].eqNullSafe(small["_m"]), "left_semi")
-        .groupBy("order_month")
-        .agg(F.countDistinct("customer_id").alias("exact"))
-        .withColumnRenamed("order_month", "_m")
-    )
-    joined = approx.join(exact, approx["order_month"].eqNullSafe(exact["_m"]), "left")
-    return joined.select("order_month", F.coalesce("exact", "approx").cast("bigint").alias("approx_customers"))
+def monthly_customers_approx(raw: DataFrame, log2_buckets: int = DISTINCT_BUCKETS) -> DataFrame:
+    """Estimated distinct customers per ``yyyy-MM`` month, from one mergeable sketch per month.
+
+    A sketch holds the hashes themselves while they are few, so small counts are exact.
+    """
+    sketch = F.hll_sketch_agg("customer_id", F.lit(log2_buckets))
+    estimated = raw.groupBy(order_month().alias("order_month")).agg(F.hll_sketch_estimate(sketch).alias("approx_customers"))
+    return estimated.withColumn("approx_customers", F.coalesce("approx_customers", F.lit(0)).cast("bigint"))
 
 
 def top_products_approx(raw: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:

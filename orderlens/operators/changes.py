@@ -28,7 +28,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change of every row_id: op, version and the full new line."""
     line_cols = [c for c in LINE_COLUMNS if c != "row_id"]
     order = F.struct("changed_at", "change_id")
-    won = unique_changes(changes).groupBy("row_id").agg(
+    won = changes.groupBy("row_id").agg(
         F.max_by(F.struct("op", "changed_at", "change_id", *line_cols), order).alias("w")
     )
     return won.select("row_id", "w.*")
@@ -68,25 +68,23 @@ def late_change_audit(changes: DataFrame, late_after_seconds: int = LATE_AFTER_S
     """Delivery delay of every change and whether a newer change of the same row had
     already arrived before it.
 
-    Changes of a row are ordered newest first; a running minimum of ``received_at``
-    over the newer ones (a growing frame, computed incrementally) tells whether any
-    of them arrived earlier.
+    Changes of the same day are compared with each other; for later days only the earliest
+    arrival of each day counts, so a row changed very often is spread over its days.
     """
-    u = unique_changes(changes)
-    newer_first = Window.partitionBy("row_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
-    earliest_newer = F.min("received_at").over(newer_first.rowsBetween(Window.unboundedPreceding, -1))
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("changed_at").cast("timestamp"))
-    return u.select(
+    own_day = F.to_date("changed_at")
+    u = unique_changes(changes).select("change_id", "row_id", "changed_at", "received_at", own_day.alias("day"))
+    newer_first = Window.partitionBy("row_id", "day").orderBy(F.desc("changed_at"), F.desc("change_id"))
+    same_day = F.min("received_at").over(newer_first.rowsBetween(Window.unboundedPreceding, -1))
+    days = u.groupBy("row_id", "day").agg(F.min("received_at").alias("first"))
+    days = days.groupBy("row_id").agg(F.collect_list(F.struct("day", "first")).alias("days"))
+    later_days = F.array_min(F.transform(F.filter("days", lambda d: d["day"] > F.col("day")), lambda d: d["first"]))
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")) / 1_000_000.0
+    return u.withColumn("same_day", same_day).join(days, "row_id").select(
         "change_id",
         "row_id",
-        (delay / 1_000_000.0).alias("delay_seconds"),
-        F.coalesce(earliest_newer < F.col("received_at"), F.lit(False)).alias("superseded"),
-    ).select(
-        "change_id",
-        "row_id",
-        "delay_seconds",
-        (F.col("delay_seconds") > late_after_seconds).alias("is_late"),
-        "superseded",
+        delay.alias("delay_seconds"),
+        (delay > late_after_seconds).alias("is_late"),
+        F.coalesce(F.least("same_day", later_days) < F.col("received_at"), F.lit(False)).alias("superseded"),
     )
 
 

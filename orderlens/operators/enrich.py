@@ -126,7 +126,7 @@ _ETL_TIER_SQL = """CASE WHEN profit < 0 THEN 'Loss' WHEN m IS NULL THEN NULL WHE
 PROFIT_TIER_COMPARE_SQL = f"""
 WITH k AS (
   SELECT profit,
-         CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m,
+         CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m,
          CAST(ROUND(CAST(CAST(sales AS VARCHAR) AS DECIMAL(18,4)), 2) AS DECIMAL(18,2)) AS sc,
          CAST(ROUND(CAST(CAST(profit AS VARCHAR) AS DECIMAL(18,4)), 2) AS DECIMAL(18,2)) AS pc
   FROM order_lines WHERE sales IS NOT NULL AND quantity IS NOT NULL
@@ -166,13 +166,13 @@ d AS (
   SELECT f.*,
     coalesce(sales <= 0, false) OR coalesce(discount < 0 OR discount > 0.8, false)
       OR coalesce(quantity <= 0, false) OR coalesce(profit > sales, false) AS is_anomaly,
-    CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
+    CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
   FROM f
 )
 SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city,
        state, postal_code, region, product_id, category, sub_category, product_name, sales, quantity, discount,
        profit, is_anomaly, sales AS revenue, sales - profit AS cost, m AS margin_pct,
-       CASE WHEN sales IS NULL OR quantity IS NULL THEN NULL WHEN quantity = 0 THEN 0.0 ELSE sales / quantity END AS unit_price,
+       CASE WHEN quantity = 0 THEN 0.0 ELSE sales / quantity END AS unit_price,
        discount * 100 AS discount_pct, CAST(year(order_date) AS INTEGER) AS order_year,
        strftime(order_date, '%Y-%m') AS order_month,
        'Q' || quarter(order_date) || ' ' || year(order_date) AS order_quarter,

@@ -18,6 +18,8 @@ TOP_K = 10
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
 LINE_POINTS = 50
+# Discount from which margins are compared.
+DISCOUNT_LIMIT = 0.2
 
 # The dashboard's five filter dimensions as (dimension label, value as text).
 FILTER_OPTION_DIMENSIONS = ["year", "region", "category", "segment", "ship_mode"]
@@ -323,7 +325,7 @@ def discount_margin_fit_sampled(fact: DataFrame, n: int = SAMPLE_SIZE, seed: int
 
 # ---------------------------------------------------------------- reference SQL
 
-_DUCK_MARGIN = "CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END"
+_DUCK_MARGIN = "CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END"
 _F = f"(SELECT *, {_DUCK_MARGIN} AS m FROM ({FACT_LINES_SQL}))"
 _DUCK_TIER = "CASE WHEN {m} < 0 THEN 'Loss' WHEN {m} < 10 THEN 'Low' WHEN {m} <= 20 THEN 'Medium' ELSE 'High' END"
 
@@ -414,3 +416,74 @@ WITH fit AS (SELECT regr_slope(y, x) AS s, regr_intercept(y, x) AS b, min(x) AS
 SELECT CAST(i AS INTEGER) AS i, lo + i * (hi - lo) / 49.0 AS x, s * (lo + i * (hi - lo) / 49.0) + b AS y
 FROM fit, range(0, 50) t(i) WHERE s IS NOT NULL AND b IS NOT NULL
 """
+
+
+def revenue_by_state(fact: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Revenue and mean margin per state with its code, for the map; lines are reduced to states first."""
+    states = _m(fact).groupBy("state").agg(F.sum("sales").alias("revenue"), F.avg("margin_pct").alias("avg_margin_pct"))
+    return _coded(states, state_codes).select("state", "revenue", "avg_margin_pct", "state_code")
+
+
+def state_code_lookup(raw: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Every spelling of a state in the raw lines, its code if it is spelt as in the list, and its lines."""
+    spellings = raw.groupBy("state").agg(F.count(F.lit(1)).alias("line_count"))
+    return _coded(spellings, state_codes).select("state", "state_code", "line_count")
+
+
+def _coded(states: DataFrame, state_codes: DataFrame) -> DataFrame:
+    return states.join(state_codes, F.col("state") == F.col("state_name"), "left")
+
+
+REVENUE_BY_STATE_SQL = f"""
+WITH s AS (SELECT state, sum(sales) AS revenue, avg(CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct
+           FROM ({FACT_LINES_SQL}) GROUP BY 1)
+SELECT s.*, state_code FROM s LEFT JOIN state_codes ON state = state_name
+"""
+
+STATE_CODE_LOOKUP_SQL = """
+WITH s AS (SELECT state, count(*) AS line_count FROM order_lines GROUP BY 1)
+SELECT state, state_code, line_count FROM s LEFT JOIN state_codes ON state = state_name
+"""
+
+
+def category_margin_trend(fact: DataFrame) -> DataFrame:
+    """Monthly revenue, profit and ratio margin per category."""
+    sums = fact.groupBy("category", M.order_month().alias("order_month")).agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"))
+    return sums.withColumn("margin_pct", M.ratio_pct("profit", "revenue"))
+
+
+CATEGORY_MARGIN_TREND_SQL = f"""
+SELECT category, strftime(order_date, '%Y-%m') AS order_month, sum(sales) AS revenue, sum(profit) AS profit,
+       sum(profit) / nullif(sum(sales), 0) * 100 AS margin_pct
+FROM ({FACT_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
+def discount_loss_makers(fact: DataFrame, limit: float = DISCOUNT_LIMIT) -> DataFrame:
+    """Lines, profit and margin of each sub-category up to a discount and beyond it, marking
+    those that earn money below and lose it above."""
+    sides = {"low": F.col("discount") <= limit, "high": F.col("discount") > limit}
+    sums = [total for side, inside in sides.items() for total in (
+        F.count_if(inside).alias(f"{side}_lines"),
+        F.sum(F.when(inside, F.col("profit"))).alias(f"{side}_profit"),
+        F.sum(F.when(inside, F.col("sales"))).alias(f"{side}_sales"),
+    )]
+    grouped = fact.where("discount is not null").groupBy("category", "sub_category").agg(*sums)
+    loses = F.coalesce((F.col("low_profit") >= 0) & (F.col("high_profit") < 0), F.lit(False))
+    return grouped.select(
+        "category", "sub_category", "low_lines", "high_lines", "low_profit", "high_profit",
+        M.ratio_pct("low_profit", "low_sales").alias("low_margin_pct"),
+        M.ratio_pct("high_profit", "high_sales").alias("high_margin_pct"),
+        loses.alias("loses_by_discount"),
+    )
+
+
+DISCOUNT_LOSS_MAKERS_SQL = f"""
+WITH f AS (SELECT *, discount <= 0.2 AS low FROM ({FACT_LINES_SQL}) WHERE discount IS NOT NULL)
+SELECT category, sub_category, count(*) FILTER (low) AS low_lines, count(*) FILTER (NOT low) AS high_lines,
+       sum(profit) FILTER (low) AS low_profit, sum(profit) FILTER (NOT low) AS high_profit,
+       low_profit / nullif(sum(sales) FILTER (low), 0) * 100 AS low_margin_pct,
+       high_profit / nullif(sum(sales) FILTER (NOT low), 0) * 100 AS high_margin_pct,
+       coalesce(low_profit >= 0 AND high_profit < 0, false) AS loses_by_discount
+FROM f GROUP BY 1, 2
+"""

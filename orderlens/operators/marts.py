@@ -17,6 +17,7 @@ from orderlens.functions.measures import (
     sql_profit_tier,
 )
 from orderlens.operators.lines import STAGED_LINES_SQL, duck_round
+from orderlens.operators.ranking import with_rank
 
 MONEY = "decimal(18,2)"
 
@@ -218,16 +219,15 @@ FROM (SELECT *, lag(total_revenue) OVER (PARTITION BY region ORDER BY order_year
 def mart_product_performance(enriched: DataFrame) -> DataFrame:
     """Per product name within category and sub-category, ranked within category.
 
-    Ranking runs after aggregation, on one row per product, so a category's window
-    partition holds products rather than lines.
+    Ranking runs after aggregation, on one row per product, in ranges of revenue.
     """
     grouped = enriched.groupBy("category", "sub_category", "product_name").agg(
         F.sum("revenue").alias("_revenue"),
         F.sum("profit").alias("_profit"),
         F.sum("quantity").cast("bigint").alias("total_units"),
     )
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("_revenue"))
-    return grouped.select(
+    ranked = with_rank(grouped, "category", "_revenue", "revenue_rank_in_category")
+    return ranked.select(
         "category",
         "sub_category",
         "product_name",
@@ -235,7 +235,7 @@ def mart_product_performance(enriched: DataFrame) -> DataFrame:
         F.col("_profit").cast(MONEY).alias("total_profit"),
         _ratio_margin("_profit", "_revenue").alias("margin_pct"),
         "total_units",
-        F.rank().over(w).alias("revenue_rank_in_category"),
+        "revenue_rank_in_category",
     )
 
 

@@ -1,20 +1,11 @@
 """Exact quantiles without gathering every distinct value into one task.
 
-Spark's exact ``percentile`` merges a map of every distinct value in a single
-task.  The exact linearly interpolated quantile only needs the values at two
-ranks, so it is found by selection instead:
-
-1. one pass counts the values and sketches a narrow bracket around the target
-   rank with ``percentile_approx``;
-2. one pass counts the values below the bracket and inside it, confirming that
-   both wanted ranks fall inside (otherwise the bracket is widened);
-3. while the bracket still holds too many values, it is narrowed again with a
-   sketch of the bracket alone;
-4. the bracket, now small, is sorted and the two neighbouring values are read
-   at their offsets.
-
-Each step is a distributed aggregate returning one row, so the driver only ever
-sees a handful of numbers.
+Spark's exact ``percentile`` merges a map of every distinct value in a single task.  The
+linearly interpolated quantile only needs the values at two ranks, so it is found by
+selection: a sketch proposes values around the wanted rank, one pass counts the values below
+and equal to each, and the search goes on between the two that enclose the rank.  A value
+shared by many rows ends the search as soon as it is proposed.  Every step is a distributed
+aggregate of one row.
 """
 
 from __future__ import annotations
@@ -25,43 +16,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
-MAX_BRACKET = 200_000
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = SKETCH_ACCURACY,
-                   max_bracket: int = MAX_BRACKET) -> float | None:
+def value_at(values: DataFrame, rank: int, count: int, accuracy: int) -> tuple[float, int]:
+    """The value at ``rank`` (from 0) of the ascending ``v``, and how many values are up to it."""
+    below, inside, subset = 0, count, values
+    while True:
+        place = (rank - below + 0.5) / inside
+        around = [min(1.0, max(0.0, place + step / accuracy)) for step in (-2, 0, 2)]
+        proposed = sorted(set(subset.agg(F.percentile_approx("v", around, accuracy)).first()[0]))
+        counted = [c for v in proposed for c in (F.count_if(F.col("v") < v), F.count_if(F.col("v") == v))]
+        counts = subset.agg(*counted).first()
+        low, high, start, end = None, None, below, below + inside
+        for v, less, equal in zip(proposed, counts[::2], counts[1::2], strict=True):
+            if below + less <= rank < below + less + equal:
+                return v, below + less + equal
+            if rank >= below + less + equal:
+                low, start = v, below + less + equal
+            elif high is None:
+                high, end = v, below + less
+        subset = subset.where((F.lit(True) if low is None else F.col("v") > low) & (F.lit(True) if high is None else F.col("v") < high))
+        below, inside = start, end - start
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = SKETCH_ACCURACY) -> float | None:
     """The ``q`` quantile of the non-null values of ``col``, linearly interpolated at
     position ``q * (n - 1)`` of the ascending values; None when there are no values."""
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = values.count()
-    if n == 0:
+    count = values.count()
+    if count == 0:
         return None
-    pos = q * (n - 1)
-    k = int(math.floor(pos))
-    frac = pos - k
-    need = [k, min(k + 1, n - 1)]
-
-    lo, hi, below, inside = None, None, 0, n
-    subset = values
-    while inside > max_bracket:
-        rel_lo = max(0.0, (need[0] - below) / max(inside - 1, 1) - 2.0 / accuracy)
-        rel_hi = min(1.0, (need[1] - below) / max(inside - 1, 1) + 2.0 / accuracy)
-        b = subset.agg(F.percentile_approx("v", [rel_lo, rel_hi], accuracy).alias("b")).collect()[0].b
-        new_lo, new_hi = b[0], b[1]
-        counts = values.agg(
-            F.count_if(F.col("v") < new_lo).alias("below"),
-            F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside"),
-        ).collect()[0]
-        covered = counts.below <= need[0] and need[1] < counts.below + counts.inside
-        if not covered or counts.inside >= inside:
-            break
-        lo, hi, below, inside = new_lo, new_hi, counts.below, counts.inside
-        subset = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-
-    if inside > max_bracket:
-        # The sketch could not confirm a small bracket; use Spark's exact percentile.
-        return values.agg(F.percentile("v", q).alias("p")).collect()[0].p
-    picked = subset.orderBy("v").offset(need[0] - below).limit(need[1] - need[0] + 1).collect()
-    first = picked[0].v
-    second = picked[-1].v
-    return first + (second - first) * frac if frac else first
+    position = q * (count - 1)
+    rank = math.floor(position)
+    first, up_to = value_at(values, rank, count, accuracy)
+    if position == rank or rank + 1 < up_to:
+        return first
+    following = values.where(F.col("v") > first).agg(F.min("v")).first()[0]
+    return first + (following - first) * (position - rank)

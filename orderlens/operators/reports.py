@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import measures as M
 from orderlens.operators.lines import FACT_LINES_SQL, duck_round
+from orderlens.operators.ranking import with_rank
 
 # Dimensions ranked by revenue in the executive summary: (output column, line column).
 LEADER_DIMENSIONS = [
@@ -57,7 +58,7 @@ WITH f AS ({FACT_LINES_SQL}),
 g AS (
   SELECT strftime(order_date, '%Y-%m') AS order_month, sum(sales) AS total_revenue, sum(profit) AS total_profit,
          count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_units,
-         avg(CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct
+         avg(CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct
   FROM f GROUP BY 1
 )
 SELECT *, (total_revenue / nullif(lag(total_revenue) OVER (ORDER BY order_month ASC NULLS LAST), 0) - 1) * 100 AS mom_revenue_growth_pct
@@ -87,7 +88,7 @@ REGIONAL_PERFORMANCE_SQL = f"""
 WITH f AS ({FACT_LINES_SQL}),
 g AS (
   SELECT region, CAST(year(order_date) AS INTEGER) AS year, sum(sales) AS total_revenue, sum(profit) AS total_profit,
-         avg(CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct,
+         avg(CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct,
          count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS total_customers
   FROM f GROUP BY 1, 2
 )
@@ -110,15 +111,14 @@ def product_performance(fact: DataFrame) -> DataFrame:
             F.countDistinct("order_id").alias("order_count"),
         )
     )
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_revenue"))
-    return grouped.withColumn("revenue_rank", F.rank().over(w))
+    return with_rank(grouped, "category", "total_revenue", "revenue_rank")
 
 
 PRODUCT_PERFORMANCE_SQL = f"""
 WITH f AS ({FACT_LINES_SQL}),
 g AS (
   SELECT category, sub_category, product_name, sum(sales) AS total_revenue, sum(profit) AS total_profit,
-         avg(CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct,
+         avg(CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS avg_margin_pct,
          CAST(sum(quantity) AS BIGINT) AS total_units, count(DISTINCT order_id) AS order_count
   FROM f GROUP BY 1, 2, 3
 )
@@ -188,7 +188,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 SEGMENT_PERFORMANCE_SQL = f"""
 WITH f AS (SELECT *, CAST(year(order_date) AS INTEGER) AS year,
-           CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
+           CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
            FROM ({FACT_LINES_SQL})),
 t AS (SELECT segment, year, sum(sales) AS total_revenue, sum(profit) AS total_profit, avg(m) AS avg_margin_pct FROM f GROUP BY 1, 2),
 o AS (SELECT segment, year, avg(s) AS avg_order_value FROM
@@ -272,7 +272,7 @@ def _breakdown_key(name: str) -> F.Column:
 
 
 SUMMARY_BREAKDOWNS_SQL = f"""
-WITH f AS (SELECT *, CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
+WITH f AS (SELECT *, CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m
            FROM ({FACT_LINES_SQL}))
 SELECT 'month' AS breakdown, strftime(order_date, '%Y-%m') AS key, sum(sales) AS revenue, sum(profit) AS profit,
        CAST(NULL AS DOUBLE) AS margin_pct FROM f GROUP BY 2
@@ -333,7 +333,7 @@ def worst_margin_category(fact: DataFrame) -> DataFrame:
 
 WORST_MARGIN_CATEGORY_SQL = f"""
 WITH f AS ({FACT_LINES_SQL}),
-g AS (SELECT category, avg(CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS m
+g AS (SELECT category, avg(CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END) AS m
       FROM f WHERE category IS NOT NULL GROUP BY 1)
 SELECT (SELECT category FROM g WHERE m IS NOT NULL ORDER BY m ASC, category ASC LIMIT 1) AS worst_margin_category
 """

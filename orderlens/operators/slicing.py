@@ -17,7 +17,7 @@ signature, and only the (small) signature table is matched against views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures as M
@@ -304,6 +304,19 @@ def kpi_deltas(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     )
 
 
+def slice_top_customers(fact: DataFrame, filter_sets: DataFrame, k: int = 10) -> DataFrame:
+    """The customers with the highest revenue within every saved view, by name and segment.
+
+    Revenues that agree to four decimals tie and go by name, then segment.
+    """
+    cells = line_cells(fact.where("customer_name is not null"), ["customer_name"])
+    vmap = view_cells(views_with_sides(filter_sets), cells)
+    totals = per_view(cells, vmap, ["customer_name", "segment"]).groupBy("filter_id", "customer_name", "segment").agg(F.sum("sales").alias("revenue"))
+    order = Window.partitionBy("filter_id").orderBy(F.desc(F.round("revenue", 4)), "customer_name", F.asc_nulls_last("segment"))
+    best = totals.where("revenue is not null").withColumn("place", F.row_number().over(order))
+    return best.where(F.col("place") <= k).drop("place")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
@@ -314,7 +327,7 @@ _IN_VIEW = " AND ".join(
 )
 _VIEW_LINES = f"""
 f AS (SELECT *, CAST(year(order_date) AS INTEGER) AS order_year, strftime(order_date, '%Y-%m') AS order_month,
-             CASE WHEN sales IS NULL OR profit IS NULL THEN NULL WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m,
+             CASE WHEN sales = 0 THEN 0.0 ELSE profit / sales * 100 END AS m,
              date_diff('day', order_date, ship_date) AS sd
       FROM ({FACT_LINES_SQL})),
 vl AS (SELECT v.filter_id, f.* FROM filter_sets v JOIN f ON {_IN_VIEW})
@@ -371,3 +384,10 @@ SELECT filter_id, cr AS cur_revenue, pr AS prior_revenue, (cr - pr) / nullif(pr,
        cs AS cur_ship_days, ps AS prior_ship_days, cs - ps AS ship_days_delta
 FROM k
 """
+
+SLICE_TOP_CUSTOMERS_SQL = f"""
+WITH {_VIEW_LINES},
+c AS (SELECT filter_id, customer_name, segment, sum(sales) AS revenue FROM vl WHERE customer_name IS NOT NULL GROUP BY 1, 2, 3)
+SELECT * FROM c WHERE revenue IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY filter_id ORDER BY round(revenue, 4) DESC, customer_name, segment NULLS LAST) <= 10
+"""

@@ -2,31 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import changes
-from orderlens.session import shared_dir
+from orderlens.session import stored
 from orderlens.sources import tables
 
-MERGED_TABLE = "order_lines_merged"
-
-
-def write_merged(spark: SparkSession, order_lines: DataFrame, feed: DataFrame, path: str) -> DataFrame:
-    """Write the merged lines to ``path``, replacing the previous table, and read it back.
-
-    The merge is a pure function of the base lines and the whole feed, so a rerun
-    with the same changes writes the same table.
-    """
-    changes.merge_changes(order_lines, feed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
 
 def order_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the change feed into the order lines and store the merged table."""
-    path = os.path.join(shared_dir(spark), MERGED_TABLE)
-    return write_merged(spark, tables.order_lines(spark, base_dir), tables.line_changes(spark, base_dir), path)
+    return stored(changes.merge_changes(tables.order_lines(spark, base_dir), tables.line_changes(spark, base_dir)), "order_lines_merged")
 
 
 def monthly_trend_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:

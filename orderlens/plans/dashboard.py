@@ -39,6 +39,11 @@ def slice_region_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return slicing.slice_region_revenue(_fact(spark, base_dir), tables.filter_sets(spark, base_dir))
 
 
+def slice_top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best customers within every saved view."""
+    return slicing.slice_top_customers(_fact(spark, base_dir), tables.filter_sets(spark, base_dir))
+
+
 def dashboard_slice_panels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dashboard panel for every saved view, as one long table."""
     from orderlens.operators import panels

@@ -13,13 +13,14 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import enrich, quality, reports
+from orderlens import session
+from orderlens.operators import changes, enrich, lines, quality, reports
+from orderlens.plans.ingest import extract
 from orderlens.schema import LINE_COLUMNS
-from orderlens.session import shared_dir
-from orderlens.sources import csv_export, fact_store, tables
-
-OUTPUT_FOLDER = "sales_etl"
+from orderlens.session import new_run_dir
+from orderlens.sources import fact_store, tables
 
 # Reports written by the job: name -> (builder, sort columns, bounded by calendar/dimensions).
 REPORTS = {
@@ -46,28 +47,26 @@ def run_sales_etl(spark: SparkSession, export: DataFrame, output_dir: str) -> Et
     """
     paths = {name: os.path.join(output_dir, name) for name in ["fact_sales", "rejected_files", "exec_summary", *REPORTS]}
 
-    # The parsed lines feed the rejects, the validation and the fact; keep them for
-    # the duration of the job (recomputed from the source if an executor is lost).
-    parsed = csv_export.parsed_lines(export, trim_text=True).persist()
-    rejected = csv_export.rejected_files(parsed)
+    accepted, rejected = extract(export)
     rejected.write.mode("overwrite").parquet(paths["rejected_files"])
-    rejected = spark.read.parquet(paths["rejected_files"])
-
-    lines = csv_export.accepted_lines(parsed, rejected).select("file_name", *LINE_COLUMNS)
-    issues = quality.validation_summary(lines)
+    accepted = accepted.select("file_name", *LINE_COLUMNS)
+    issues = quality.validation_summary(accepted)
 
-    fact = _fact_with_file(lines)
+    fact = _fact_with_file(accepted)
     fact_store.write_fact(fact, paths["fact_sales"])
     stored = fact_store.read_fact(spark, paths["fact_sales"], enrich.FACT_COLUMNS + ["file_name"])
 
-    for name, (build, order_by, bounded) in REPORTS.items():
-        fact_store.write_report(build(stored), paths[name], order_by, single_file=bounded)
+    write_reports(stored, paths)
     fact_store.write_summary(reports.exec_summary(stored), paths["exec_summary"])
     issues = spark.createDataFrame(issues.collect(), issues.schema)
-    parsed.unpersist()
     return EtlResult(fact=stored, issues=issues, rejected=rejected, paths=paths)
 
 
+def write_reports(fact: DataFrame, paths: dict[str, str]) -> None:
+    for name, (build, order_by, bounded) in REPORTS.items():
+        fact_store.write_report(build(fact), paths[name], order_by, single_file=bounded)
+
+
 def _fact_with_file(lines: DataFrame) -> DataFrame:
     """The sales fact, keeping each line's source file as a trailing column."""
     fact = enrich.fact_sales(lines)
@@ -76,6 +75,36 @@ def _fact_with_file(lines: DataFrame) -> DataFrame:
 
 def sales_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole ETL job into the shared folder and return the stored fact rows."""
-    out = os.path.join(shared_dir(spark), OUTPUT_FOLDER)
-    result = run_sales_etl(spark, tables.export_lines(spark, base_dir), out)
+    result = run_sales_etl(spark, tables.export_lines(spark, base_dir), new_run_dir(spark, "sales_etl"))
     return result.fact.select("row_id", "order_id", "file_name", "is_anomaly", "order_month", "margin_pct")
+
+
+def refresh_fact(spark: SparkSession, order_lines: DataFrame, export: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+    """Bring the stored fact up to date with new export files and corrections.
+
+    The lines of accepted files are added and the latest change of each row replaces or removes
+    its lines.  The result depends on the inputs alone, so a second run adds nothing twice.  The
+    fact (by order year), the four reports, the summary and the rejected files are written under
+    ``output_dir``; returns the fact, whose ``source`` says where a line's values come from.
+    """
+    accepted, rejected = extract(export)
+    latest = changes.latest_changes(feed)
+    known = order_lines.select(*LINE_COLUMNS, F.lit("stored").alias("source"))
+    known = known.unionByName(accepted.select(*LINE_COLUMNS, F.lit("file").alias("source")))
+    entering = latest.where(F.col("op") == changes.UPSERT).select(*LINE_COLUMNS, F.lit("change").alias("source"))
+    current = known.join(latest.select("row_id"), "row_id", "left_anti").unionByName(entering)
+    cleaned = session.stored(lines.fact_lines(current.select(*LINE_COLUMNS, "source")), "refreshed_lines")
+    paths = {name: os.path.join(output_dir, name) for name in ["fact_sales", "rejected_files", "summary", *REPORTS]}
+    rejected.write.mode("overwrite").parquet(paths["rejected_files"])
+    fact_store.write_fact(enrich.fact_sales(cleaned), paths["fact_sales"])
+    fact = fact_store.read_fact(spark, paths["fact_sales"], [*enrich.FACT_COLUMNS, "source"])
+    write_reports(fact, paths)
+    fact_store.write_summary(reports.summary_totals(fact), paths["summary"])
+    return fact
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the fact of the order lines with the export files and the change feed beside them."""
+    tables_of = (tables.order_lines, tables.export_lines, tables.line_changes)
+    fact = refresh_fact(spark, *(read(spark, base_dir) for read in tables_of), new_run_dir(spark, "nightly_refresh"))
+    return fact.select("row_id", "order_id", "source", "order_month", "sales", "profit", "margin_pct", "is_anomaly", "is_high_value_order", "profit_tier")

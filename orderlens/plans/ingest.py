@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.session import shared_dir
+from orderlens.schema import LINE_COLUMNS
+from orderlens.session import stored
 from orderlens.sources import csv_export, tables
 
-RAW_TABLE = "raw_order_lines"
-
 
 def csv_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, stripped order lines of every accepted export file."""
-    return csv_export.extract_lines(tables.export_lines(spark, base_dir), trim_text=True)
+    """Typed, stripped order lines of every accepted export file; the rejected files are stored with their reason."""
+    return extract(tables.export_lines(spark, base_dir))[0].select(*LINE_COLUMNS)
+
+
+def extract(export: DataFrame, trim_text: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines once; returns the accepted lines and the rejected files, both stored."""
+    parsed = stored(csv_export.parsed_lines(export, trim_text), "parsed_export")
+    rejected = stored(csv_export.rejected_files(parsed), "rejected_files")
+    return csv_export.accepted_lines(parsed, rejected), rejected
 
 
 def export_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,14 +26,11 @@ def export_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_export.rejected_files(csv_export.parsed_lines(tables.export_lines(spark, base_dir)))
 
 
-def load_raw_table(spark: SparkSession, export: DataFrame, path: str) -> DataFrame:
-    """Write the typed raw table (text untouched) to ``path``, replacing it, and read it back."""
-    raw = csv_export.extract_lines(export, trim_text=False)
-    raw.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def raw_table(export: DataFrame) -> DataFrame:
+    """Store the typed raw table of the accepted files, text untouched."""
+    return stored(extract(export, trim_text=False)[0].select(*LINE_COLUMNS), "raw_order_lines")
 
 
 def raw_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the export files into the raw order-line table in the shared folder."""
-    path = os.path.join(shared_dir(spark), RAW_TABLE)
-    return load_raw_table(spark, tables.export_lines(spark, base_dir), path)
+    return raw_table(tables.export_lines(spark, base_dir))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import enrich, insights, lines, quality, reports
-from orderlens.sources import tables
+from orderlens.operators import enrich, forecast, insights, lines, quality, reports
+from orderlens.session import new_run_dir, stored
+from orderlens.sources import fact_store, tables
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,12 +20,18 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.order_lines(spark, base_dir)
 
 
+def report_table(report: DataFrame, name: str, order_by: list[str]) -> DataFrame:
+    """Store a report as a sorted table; returns its rows in that order."""
+    order = [F.asc_nulls_last(c) for c in order_by]
+    return stored(report.orderBy(*order), name).orderBy(*order)
+
+
 # ---------------------------------------------------------------- ETL fact and checks
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched sales fact over all order lines."""
-    return enrich.fact_sales(_fact(spark, base_dir))
+    """The enriched sales fact over all order lines, stored by order year."""
+    return stored(enrich.fact_sales(_fact(spark, base_dir)), "fact_sales", partition_by=fact_store.FACT_PARTITION)
 
 
 def clean_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,22 +92,22 @@ def flagged_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly report with month-over-month growth."""
-    return reports.monthly_trend(_fact(spark, base_dir))
+    return report_table(reports.monthly_trend(_fact(spark, base_dir)), "monthly_trend", ["order_month"])
 
 
 def regional_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-by-year report with year-over-year growth."""
-    return reports.regional_performance(_fact(spark, base_dir))
+    return report_table(reports.regional_performance(_fact(spark, base_dir)), "regional_performance", ["region", "year"])
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product report ranked within category."""
-    return reports.product_performance(_fact(spark, base_dir))
+    return report_table(reports.product_performance(_fact(spark, base_dir)), "product_performance", ["category", "sub_category", "product_name"])
 
 
 def segment_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment-by-year report with order value and repeat-customer rate."""
-    return reports.segment_performance(_fact(spark, base_dir))
+    return report_table(reports.segment_performance(_fact(spark, base_dir)), "segment_performance", ["segment", "year"])
 
 
 def summary_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,6 +221,31 @@ def discount_margin_fit_sampled(spark: SparkSession, base_dir: str) -> DataFrame
 # ---------------------------------------------------------------- approximate aggregates
 
 
+def revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and mean margin per state with its code."""
+    return insights.revenue_by_state(_fact(spark, base_dir), tables.state_codes(spark, base_dir))
+
+
+def state_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes and line counts of every state spelling."""
+    return insights.state_code_lookup(_raw(spark, base_dir), tables.state_codes(spark, base_dir))
+
+
+def category_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly ratio margin of every category."""
+    return insights.category_margin_trend(_fact(spark, base_dir))
+
+
+def discount_loss_makers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit of every sub-category up to 20% discount and beyond."""
+    return insights.discount_loss_makers(_fact(spark, base_dir))
+
+
+def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next quarter's revenue per region and category, tested on the last one."""
+    return forecast.revenue_forecast(_fact(spark, base_dir))
+
+
 def sales_p75_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.operators import approx
 
@@ -232,7 +267,6 @@ def top_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored fact
 
 
-FACT_STORE_FOLDER = "fact_store"
 RELOAD_COLUMNS = [
     "row_id", "order_id", "order_date", "sales", "profit", "margin_pct",
     "order_year", "order_month", "is_anomaly", "profit_tier",
@@ -242,12 +276,7 @@ RELOAD_COLUMNS = [
 def fact_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the fact and summary of the order lines, then read both back as the
     dashboard does; reading fails when the stored fact is missing."""
-    import os
-
-    from orderlens.session import shared_dir
-    from orderlens.sources import fact_store
-
-    root = os.path.join(shared_dir(spark), FACT_STORE_FOLDER)
+    root = new_run_dir(spark, "fact_store")
     fact_path, summary_path = os.path.join(root, "fact_sales"), os.path.join(root, "exec_summary")
     fact = enrich.fact_sales(_fact(spark, base_dir))
     fact_store.write_fact(fact, fact_path)

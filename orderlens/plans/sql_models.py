@@ -3,15 +3,13 @@ the order-line table."""
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import lines, marts
-from orderlens.plans.ingest import load_raw_table
-from orderlens.session import shared_dir
+from orderlens.plans.ingest import raw_table
 from orderlens.sources import tables
 
 
@@ -97,7 +95,6 @@ def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-MODEL_FOLDER = "sql_models"
 VIEW_NAMES = [
     "stg_orders", "stg_products", "stg_customers", "stg_geography",
     "int_sales_enriched", "int_monthly_summary",
@@ -146,10 +143,9 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def sql_models_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the export files into the raw table (replaced on rerun), publish the eleven
-    views over it and report each view's row count."""
-    path = os.path.join(shared_dir(spark), MODEL_FOLDER, "raw_order_lines")
-    raw = load_raw_table(spark, tables.export_lines(spark, base_dir), path)
+    """Load the export files into a raw table, publish the eleven views over it and
+    report each view's row count."""
+    raw = raw_table(tables.export_lines(spark, base_dir))
     publish_views(raw)
     return view_row_counts(spark, VIEW_NAMES)
 

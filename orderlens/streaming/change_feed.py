@@ -1,12 +1,10 @@
 """Streaming jobs over the order-line change feed.
 
-``change_stream_upsert`` keeps a target table of order lines up to date.  The
-target is partitioned into row-id buckets and every line carries the version
-(changed_at, change_id) of the change that last set it, plus a tombstone flag for
-deletes.  Each micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite), and a change only lands when its version is newer than the stored one,
-so late or redelivered messages never overwrite newer data and a replayed batch
-changes nothing.
+``change_stream_upsert`` keeps a table of order lines up to date.  Each micro-batch stores its
+winning changes under its number; readers take a complete copy of the table and, for each row,
+the latest of the changes stored since.  So late and redelivered messages never replace newer
+data, a stop at any moment loses nothing, and the work of a batch follows its size.  Now and then
+the changes are folded into a new copy, which readers use once it is complete.
 
 ``change_hourly_counts`` counts changes per event-time hour and operation with a
 two-hour watermark; redelivered messages are dropped within the watermark and the
@@ -21,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators.changes import UPSERT, base_lines
+from orderlens.operators.changes import UPSERT, base_lines, latest_changes
 from orderlens.schema import LINE_COLUMNS, LINE_SCHEMA
-from orderlens.session import materialize
 from orderlens.sources import tables
-from orderlens.streaming.common import job_dir, path_exists, run_until_caught_up, table_stream
+from orderlens.streaming.common import job_dir, run_until_caught_up, table_stream
 
-BUCKETS = 64
+# Batches after which the stored changes are folded into a new copy of the table.
+FOLD_EVERY = 50
 LATENESS = "2 hours"
 WINDOW = "1 hour"
 # State partitions of the hourly count; its state is bounded by the watermark
@@ -49,79 +47,57 @@ CHANGE_SCHEMA = T.StructType(
 _LINE_VALUES = [c for c in LINE_COLUMNS if c != "row_id"]
 
 
-def _bucket(col: str = "row_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def init_target(spark: SparkSession, base: DataFrame, target: str) -> None:
-    """Write the starting target (one row per row_id, no version) unless it exists."""
-    if path_exists(spark, os.path.join(target, "_SUCCESS")):
-        return
-    start = base_lines(base).select(
-        *LINE_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
-        F.lit(None).cast("bigint").alias("_change_id"),
-        F.lit(False).alias("_deleted"),
-        _bucket().alias("bucket"),
-    )
-    start.write.mode("overwrite").partitionBy("bucket").parquet(target)
-
-
-def apply_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Merge one micro-batch of changes into the touched buckets of the target."""
+def complete(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The completely written parts of a folder by the number in their names."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    parts = [str(f.getPath().getParent()) for f in found]
+    return {int(p.rpartition("=")[2]): p for p in parts}
+
+
+def latest_versions(spark: SparkSession, out_dir: str) -> tuple[DataFrame, int]:
+    """The winning change of every row so far, lines never changed included, and the last batch in it."""
+    copies, batches = (complete(spark, os.path.join(out_dir, name)) for name in ("copies", "changes"))
+    through = max(copies)
+    later = [path for n, path in batches.items() if n > through]
+    known = spark.read.parquet(copies[through])
+    if later:
+        known = latest_changes(known.unionByName(spark.read.parquet(*later)))
+    return known, max([through, *batches])
+
+
+def init_target(spark: SparkSession, base: DataFrame, out_dir: str) -> None:
+    """Write the starting copy (one row per row_id, older than any change) unless it exists."""
+    if not complete(spark, os.path.join(out_dir, "copies")):
+        start = base_lines(base).select(
+            "row_id",
+            F.lit(UPSERT).alias("op"),
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(None).cast("bigint").alias("change_id"),
+            *_LINE_VALUES,
+        )
+        start.write.mode("overwrite").parquet(os.path.join(out_dir, "copies", "through=-1"))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, fold_every: int = FOLD_EVERY) -> None:
+    """Store the winning changes of one micro-batch under its number.
+
+    Nothing that readers use is overwritten: a batch counts once it is complete, and a batch that
+    is repeated after a stop writes the same rows to the same place.
+    """
     spark = batch.sparkSession
-    order = F.struct("changed_at", "change_id")
-    latest = (
-        batch.dropDuplicates(["change_id"])
-        .groupBy("row_id")
-        .agg(F.max_by(F.struct("op", "changed_at", "change_id", *_LINE_VALUES), order).alias("w"))
-        .select("row_id", "w.*", _bucket().alias("bucket"))
-    )
-    latest = materialize(latest)
-    touched = [r.bucket for r in latest.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-    cur = current.alias("cur")
-    new = latest.alias("new")
-    joined = cur.join(new, F.col("cur.row_id") == F.col("new.row_id"), "full_outer")
-    newer = F.col("new.row_id").isNotNull() & (
-        F.col("cur.row_id").isNull()
-        | F.col("cur._changed_at").isNull()
-        | (F.struct(F.col("new.changed_at"), F.col("new.change_id")) > F.struct(F.col("cur._changed_at"), F.col("cur._change_id")))
-    )
-    is_delete = F.col("new.op") != UPSERT
-
-    def pick(name: str):
-        if name == "row_id":
-            return F.coalesce(F.col("cur.row_id"), F.col("new.row_id")).alias("row_id")
-        chosen = F.when(is_delete, F.lit(None)).otherwise(F.col(f"new.{name}"))
-        return F.when(newer, chosen).otherwise(F.col(f"cur.{name}")).alias(name)
-
-    merged = joined.select(
-        *[pick(c) for c in LINE_COLUMNS],
-        F.when(newer, F.col("new.changed_at")).otherwise(F.col("cur._changed_at")).alias("_changed_at"),
-        F.when(newer, F.col("new.change_id")).otherwise(F.col("cur._change_id")).alias("_change_id"),
-        F.when(newer, is_delete).otherwise(F.col("cur._deleted")).alias("_deleted"),
-        F.coalesce(F.col("cur.bucket"), F.col("new.bucket")).alias("bucket"),
-    )
-    # Cut the lineage from the files about to be replaced before overwriting them.
-    merged = materialize(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+    latest_changes(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch={batch_id}"))
+    if batch_id % fold_every == fold_every - 1 and batch_id not in complete(spark, os.path.join(out_dir, "copies")):
+        latest_versions(spark, out_dir)[0].write.mode("overwrite").parquet(os.path.join(out_dir, "copies", f"through={batch_id}"))
 
 
 def start_upsert(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True):
-    """Start applying the change feed under ``source_dir`` to the target in ``out_dir``."""
-    target = os.path.join(out_dir, "target")
-    init_target(spark, tables.order_lines(spark, source_dir), target)
+    """Start applying the change feed under ``source_dir`` to the lines kept in ``out_dir``."""
+    init_target(spark, tables.order_lines(spark, source_dir), out_dir)
     stream = table_stream(spark, source_dir, tables.LINE_CHANGES, CHANGE_SCHEMA)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, target))
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, out_dir))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .queryName("change_stream_upsert")
     )
@@ -130,13 +106,12 @@ def start_upsert(spark: SparkSession, source_dir: str, out_dir: str, available_n
 
 
 def current_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The target's live lines (deleted rows and version columns removed)."""
-    target = spark.read.parquet(os.path.join(out_dir, "target"))
-    return target.where(~F.col("_deleted")).select(*LINE_COLUMNS)
+    """The lines as of the last complete batch; deleted ones are left out."""
+    return latest_versions(spark, out_dir)[0].where(F.col("op") == UPSERT).select(*LINE_COLUMNS)
 
 
 def change_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply every change available under ``base_dir`` and return the target's lines."""
+    """Apply every change available under ``base_dir`` and return the lines."""
     out_dir = job_dir(spark, "change_stream_upsert", base_dir)
     run_until_caught_up(start_upsert(spark, base_dir, out_dir))
     return current_lines(spark, out_dir)

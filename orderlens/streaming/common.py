@@ -17,18 +17,19 @@ def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     The same source always maps to the same folder, so a rerun resumes from the
     checkpoint instead of starting over.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    address = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(address.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), f"{job}-{key}")
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table as they appear in ``source_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", os.path.basename(table_path(source_dir, name)))
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
+    """Stream the Parquet files of one table as they appear in ``source_dir``.
+
+    The table is a file, a folder of part files, or several deliveries whose names begin
+    with the table's, such as ``line_changes.parquet-2``.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return stream.parquet(table_path(source_dir, name) + "*")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

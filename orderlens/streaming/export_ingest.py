@@ -59,7 +59,8 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     lines_dir = os.path.join(out_dir, "lines")
     if not path_exists(spark, lines_dir):
         return spark.createDataFrame([], _lines_schema())
-    return spark.read.parquet(lines_dir).drop("batch_id")
+    # Lines of one export file can come in several batches, so a file rejected in any of them is left out.
+    return spark.read.parquet(lines_dir).drop("batch_id").join(rejected_files(spark, out_dir), "file_name", "left_anti")
 
 
 def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:

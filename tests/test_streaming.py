@@ -26,17 +26,49 @@ def test_export_ingest_restart(spark, sf001):
     assert export_ingest.rejected_files(spark, out).count() >= 1
 
 
-def test_change_upsert_matches_batch_merge(spark, sf001):
-    out = _fresh()
-    change_feed.run_until_caught_up(change_feed.start_upsert(spark, sf001, out))
-    got = [tuple(r) for r in change_feed.current_lines(spark, out).collect()]
-    expected = changes.merge_changes(tables.order_lines(spark, sf001), tables.line_changes(spark, sf001))
-    assert_rows_match(got, [tuple(r) for r in expected.collect()])
-    # A replay of the whole feed against the updated target changes nothing.
-    target = out + "/target"
-    change_feed.apply_batch(tables.line_changes(spark, sf001), 99, target)
-    again = [tuple(r) for r in change_feed.current_lines(spark, out).collect()]
-    assert_rows_match(again, got)
+def test_export_ingest_takes_later_deliveries(spark, sf001):
+    source, out = _fresh(), _fresh()
+    export = tables.export_lines(spark, sf001)
+    early = "hash(file_name) % 2 = 0"
+    _deliver(export.where(early).repartition(3), source, "export_lines.parquet")
+    export_ingest.run_until_caught_up(export_ingest.start_ingest(spark, source, out))
+    before = export_ingest.ingested_lines(spark, out).count()
+    _deliver(export.where(f"not {early}"), source, "export_lines.parquet-2")
+    export_ingest.run_until_caught_up(export_ingest.start_ingest(spark, source, out))
+    got = [tuple(r) for r in export_ingest.ingested_lines(spark, out).collect()]
+    assert 0 < before < len(got)
+    assert_rows_match(got, [tuple(r) for r in csv_export.extract_lines(export, with_file=True).collect()])
+
+
+def _deliver(df, folder: str, name: str) -> None:
+    df.write.parquet(f"{folder}/{name}")
+
+
+def _lines(spark, out):
+    return [tuple(r) for r in change_feed.current_lines(spark, out).collect()]
+
+
+def test_changes_over_several_deliveries(spark, sf001, monkeypatch):
+    """Later deliveries after a restart, late changes in a later batch, and a batch stopped midway."""
+    monkeypatch.setattr(change_feed, "FOLD_EVERY", 2)
+    source, out = _fresh(), _fresh()
+    order_lines, feed = tables.order_lines(spark, sf001), tables.line_changes(spark, sf001)
+    _deliver(order_lines, source, "order_lines.parquet")
+    # The newest changes come first, so the second delivery is late as a whole.
+    _deliver(feed.where("change_id % 2 = 0").repartition(3), source, "line_changes.parquet")
+    change_feed.run_until_caught_up(change_feed.start_upsert(spark, source, out))
+    half = changes.merge_changes(order_lines, feed.where("change_id % 2 = 0"))
+    assert_rows_match(_lines(spark, out), [tuple(r) for r in half.collect()])
+    # A batch that was stopped midway leaves files, but no mark of being complete.
+    started = f"{out}/changes/batch={max(change_feed.complete(spark, out + '/changes')) + 1}"
+    feed.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(started)
+    assert_rows_match(_lines(spark, out), [tuple(r) for r in half.collect()])
+    _deliver(feed.where("change_id % 2 = 1 or change_id % 5 = 0"), source, "line_changes.parquet-2")
+    change_feed.run_until_caught_up(change_feed.start_upsert(spark, source, out))
+    whole = [tuple(r) for r in changes.merge_changes(order_lines, feed).collect()]
+    assert_rows_match(_lines(spark, out), whole)
+    change_feed.apply_batch(feed, 99, out)
+    assert_rows_match(_lines(spark, out), whole)
 
 
 def test_hourly_counts(spark, sf001):
