@@ -3,8 +3,10 @@
 Rows: ``filter_id``, ``panel``, ``key``, ``key2``, ``metric``, ``value``.  Panels:
 KPIs against the prior year, the overview counts, the monthly trend, revenue by
 region (key2 = tier), category share, segment revenue, revenue by year and region
-(the pivot panel's cells), the top and bottom sub-categories, the discount-margin
-line, ship modes and the (slice-independent) quality totals.
+with its growth over the year before, revenue by state (key2 = code), the top and
+bottom sub-categories, the best customers, the discount-margin line, ship modes and,
+with a null view, what holds for all lines: quality totals and checks and the first
+flagged lines.
 
 Everything is derived from cells matched to views (see ``slicing``), so the work
 grows with the distinct filter combinations, not with lines times views.
@@ -23,6 +25,8 @@ from orderlens.session import materialize
 
 PANEL_COLUMNS = ["filter_id", "panel", "key", "key2", "metric", "value"]
 TOP_K = 10
+#: Discounts in percent are taken from here when their sums are formed, which keeps these small.
+DISCOUNT_CENTRE = 20.0
 
 
 def _melt(df: DataFrame, panel: str, metrics: list[str], key: Column | None = None, key2: Column | None = None) -> DataFrame:
@@ -42,7 +46,7 @@ def _fit_cells(fact: DataFrame, extra: list[str]) -> DataFrame:
     """Cells with the additive sums a least-squares fit and the breakdowns need."""
     lines = fact.withColumns(
         {"order_year": F.year("order_date"), "margin_pct": M.line_margin(), "ship_days": M.ship_days()}
-    ).withColumn("x", F.col("discount") * 100.0)
+    ).withColumn("x", F.col("discount") * 100.0 - DISCOUNT_CENTRE)
     point = F.col("x").isNotNull() & F.col("margin_pct").isNotNull()
     x = F.when(point, F.col("x"))
     y = F.when(point, F.col("margin_pct"))
@@ -59,6 +63,8 @@ def _fit_cells(fact: DataFrame, extra: list[str]) -> DataFrame:
         F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"),
         F.sum(x * x).alias("sxx"),
+        F.min(x).alias("x_min"),
+        F.max(x).alias("x_max"),
     )
     return materialize(cells)
 
@@ -67,17 +73,17 @@ def _in_views(cells: DataFrame, vmap: DataFrame) -> DataFrame:
     return cells.withColumn("cell", F.struct(*[F.col(d) for d in slicing.CELL_DIMS])).join(vmap, "cell")
 
 
-def dashboard_slice_panels(fact: DataFrame, filter_sets: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every panel of the dashboard for every saved view (quality totals once, with a null view)."""
+def dashboard_slice_panels(fact: DataFrame, filter_sets: DataFrame, raw: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Every panel of the dashboard for every saved view (quality panels once, with a null view)."""
     views = slicing.views_with_sides(filter_sets)
     cells = _fit_cells(fact, [])
     vmap = slicing.view_cells(views, cells)
     vc = _in_views(cells, vmap)
     mean_margin = F.try_divide(F.sum("margin_sum"), F.sum("margin_n").cast("double"))
 
+    kpis = slicing.kpi_deltas(fact, filter_sets)
     parts = [
-        _melt(slicing.kpi_deltas(fact, filter_sets), "kpi",
-              [c for c in slicing.kpi_deltas(fact, filter_sets).columns if c != "filter_id"]),
+        _melt(kpis, "kpi", [c for c in kpis.columns if c != "filter_id"]),
         _melt(slicing.slice_overview(fact, filter_sets).withColumn("is_empty", F.col("is_empty").cast("int")),
               "overview", ["total_lines", "total_customers", "slice_lines", "slice_months", "is_empty"]),
     ]
@@ -95,22 +101,34 @@ def dashboard_slice_panels(fact: DataFrame, filter_sets: DataFrame, raw: DataFra
     parts.append(_melt(by_seg, "segment", ["revenue"], key=F.col("segment")))
 
     by_year_region = vc.groupBy("filter_id", "order_year", "region").agg(F.sum("sales").alias("revenue"))
-    parts.append(_melt(by_year_region, "region_year", ["revenue"], key=F.col("order_year"), key2=F.col("region")))
+    before = F.lag("revenue").over(Window.partitionBy("filter_id", "region").orderBy("order_year"))
+    by_year_region = by_year_region.withColumn("growth_pct", M.abs_change_pct("revenue", F.when(F.col("order_year").isNotNull(), before)))
+    parts.append(_melt(by_year_region, "region_year", ["revenue", "growth_pct"], key=F.col("order_year"), key2=F.col("region")))
+
+    state_cells = slicing.line_cells(fact, ["state"])
+    by_state = state_cells.withColumn("cell", F.struct(*slicing.CELL_DIMS)).join(vmap, "cell").groupBy("filter_id", "state").agg(
+        F.sum("sales").alias("revenue"), mean_margin.alias("avg_margin_pct"))
+    by_state = by_state.join(state_codes, F.col("state") == F.col("state_name"), "left")
+    parts.append(_melt(by_state, "state", ["revenue", "avg_margin_pct"], key=F.col("state"), key2=F.col("state_code")))
+
+    customers = slicing.slice_top_customers(fact, filter_sets, TOP_K)
+    parts.append(_melt(customers, "top_customers", ["revenue"], key=F.col("customer_name"), key2=F.col("segment")))
 
     by_mode = vc.groupBy("filter_id", "ship_mode").agg(
         F.try_divide(F.sum("ship_days_sum").cast("double"), F.sum("ship_days_n").cast("double")).alias("avg_ship_days")
     )
     mode_orders = slicing.distinct_orders_per_view(fact, vmap, ["ship_mode"]).drop("side")
-    by_mode = by_mode.join(mode_orders, ["filter_id", "ship_mode"], "left").select(
+    by_mode = slicing.null_safe_join(by_mode, mode_orders, ["filter_id", "ship_mode"]).select(
         "filter_id", "ship_mode", "avg_ship_days", F.coalesce("orders", F.lit(0)).alias("order_count")
     )
     parts.append(_melt(by_mode, "ship_mode", ["order_count", "avg_ship_days"], key=F.col("ship_mode")))
 
     n, sx, sy, sxy, sxx = (F.sum(c) for c in ("fit_n", "sx", "sy", "sxy", "sxx"))
     denom = n * sxx - sx * sx
-    slope = F.when((n >= 2) & (denom != 0), F.try_divide(n * sxy - sx * sy, denom))
+    slope = F.when(F.min("x_min") < F.max("x_max"), F.try_divide(n * sxy - sx * sy, denom))
     fit = vc.groupBy("filter_id").agg(slope.alias("slope"), n.alias("n_points"), sx.alias("sx"), sy.alias("sy"))
-    fit = fit.withColumn("intercept", F.try_divide(F.col("sy") - F.col("slope") * F.col("sx"), F.col("n_points")))
+    at_centre = F.try_divide(F.col("sy") - F.col("slope") * F.col("sx"), F.col("n_points"))
+    fit = fit.withColumn("intercept", at_centre - F.col("slope") * DISCOUNT_CENTRE)
     parts.append(_melt(fit, "discount_margin_fit", ["slope", "intercept", "n_points"]))
 
     sub_cells = _fit_cells(fact, ["sub_category"])
@@ -132,4 +150,9 @@ def dashboard_slice_panels(fact: DataFrame, filter_sets: DataFrame, raw: DataFra
     q = quality.quality_totals(raw).withColumn("filter_id", F.lit(None).cast("bigint"))
     parts.append(_melt(q, "quality", ["rows_loaded", "rule_hits", "flagged_rows", "clean_rows"]))
 
+    checks = quality.quality_report(raw).withColumn("filter_id", F.lit(None).cast("bigint"))
+    parts.append(_melt(checks, "quality_check", ["count"], key=F.col("check"), key2=F.col("severity")))
+    flagged = quality.flagged_sample(fact).withColumn("filter_id", F.lit(None).cast("bigint"))
+    parts.append(_melt(flagged, "flagged_sample", ["sales", "profit", "discount", "quantity"], key=F.col("row_id"), key2=F.col("order_id")))
+
     return reduce(DataFrame.unionByName, [p.select(*PANEL_COLUMNS) for p in parts])

@@ -194,7 +194,7 @@ def distinct_orders_per_view(fact: DataFrame, vmap: DataFrame, extra: list[str]
 # ---------------------------------------------------------------- panels for every view
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
@@ -219,7 +219,7 @@ def slice_monthly_trend(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
         F.sum("sales").alias("revenue"), F.sum("profit").alias("profit")
     )
     orders = distinct_orders_per_view(fact, vmap, ["order_month"]).drop("side")
-    joined = _null_safe_join(money, orders, ["filter_id", "order_month"])
+    joined = null_safe_join(money, orders, ["filter_id", "order_month"])
     return joined.select(
         "filter_id",
         "order_month",

@@ -49,4 +49,4 @@ def dashboard_slice_panels(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.operators import panels
 
     raw = tables.order_lines(spark, base_dir)
-    return panels.dashboard_slice_panels(lines.fact_lines(raw), tables.filter_sets(spark, base_dir), raw)
+    return panels.dashboard_slice_panels(lines.fact_lines(raw), tables.filter_sets(spark, base_dir), raw, tables.state_codes(spark, base_dir))
