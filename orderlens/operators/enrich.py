@@ -46,8 +46,8 @@ def fact_sales(lines: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataF
     """Every fact line with the anomaly flag and the 14 derived columns.
 
     ``lines`` are fact lines (stripped text); columns beyond the 21 line columns
-    (such as a source file name) are carried after the derived ones.  The high-value threshold is a
-    one-value scalar subquery over the same lines.
+    (such as a source file name) are carried after the derived ones.  The high-value threshold is
+    found first and compared with as a constant.
     """
     threshold = sales_quantile(lines, quantile)
     passthrough = [c for c in lines.columns if c not in LINE_COLUMNS]

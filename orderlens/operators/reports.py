@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import measures as M
 from orderlens.operators.lines import FACT_LINES_SQL, duck_round
 from orderlens.operators.ranking import with_rank
+from orderlens.session import materialize
 
 # Dimensions ranked by revenue in the executive summary: (output column, line column).
 LEADER_DIMENSIONS = [
@@ -130,18 +131,17 @@ def segment_performance(fact: DataFrame) -> DataFrame:
     """Per (segment, year): money, mean margin, mean order value, customers and the
     share of customers with two or more distinct orders in the group.
 
-    Lines are first reduced to one row per (segment, year, customer, order); the
-    order-level, customer-level and group totals all derive from that single
-    shuffle, so no per-group loop or collect is needed.
+    Lines are first reduced to one row per (segment, year, customer, order), which is
+    stored; the order-level, customer-level and group totals are all read from there.
     """
     lines = _margin_lines(fact).withColumn("year", F.year("order_date"))
     keys = ["segment", "year"]
-    grain = lines.groupBy(*keys, "customer_id", "order_id").agg(
+    grain = materialize(lines.groupBy(*keys, "customer_id", "order_id").agg(
         F.sum("sales").alias("sales"),
         F.sum("profit").alias("profit"),
         F.sum("margin_pct").alias("margin_sum"),
         F.count("margin_pct").alias("margin_n"),
-    )
+    ))
     totals = grain.groupBy(*keys).agg(
         F.sum("sales").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
@@ -234,32 +234,26 @@ FROM ({FACT_LINES_SQL})
 """
 
 
-def summary_breakdowns(fact: DataFrame) -> DataFrame:
-    """Revenue and profit by month; revenue and mean margin by region, category and
-    segment.  One scan: each line is expanded into its four (breakdown, key) rows and
-    partial aggregation collapses them before the shuffle."""
-    lines = _margin_lines(fact)
-    keyed = lines.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(b).alias("breakdown"), _breakdown_key(b).alias("key"))
-                    for b in BREAKDOWNS
-                ]
-            )
-        ),
-        "sales",
-        "profit",
-        "margin_pct",
+def dimension_sums(fact: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Revenue, profit and mean line margin of every value of each dimension, from one pass over the lines."""
+    keyed = _margin_lines(fact).select(
+        F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), _breakdown_key(d).alias("key")) for d in dimensions])),
+        "sales", "profit", "margin_pct",
     )
-    grouped = keyed.groupBy("breakdown", "key").agg(
-        F.sum("sales").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.avg("margin_pct").alias("margin_pct"),
+    return keyed.groupBy("dimension", "key").agg(
+        F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"), F.avg("margin_pct").alias("margin_pct")
     )
-    is_month = F.col("breakdown") == "month"
-    return grouped.select(
-        "breakdown",
+
+
+def summary_breakdowns(fact: DataFrame) -> DataFrame:
+    """Revenue and profit by month; revenue and mean margin by region, category and segment."""
+    return _breakdowns(dimension_sums(fact, BREAKDOWNS))
+
+
+def _breakdowns(sums: DataFrame) -> DataFrame:
+    is_month = F.col("dimension") == "month"
+    return sums.where(F.col("dimension").isin(BREAKDOWNS)).select(
+        F.col("dimension").alias("breakdown"),
         "key",
         "revenue",
         F.when(is_month, F.col("profit")).alias("profit"),
@@ -283,24 +277,15 @@ UNION ALL SELECT 'segment', segment, sum(sales), NULL, avg(m) FROM f GROUP BY 2
 
 
 def revenue_leaders(fact: DataFrame) -> DataFrame:
-    """Top region, category, segment, state and product name by revenue; a tie goes to
-    the smallest key.  One scan expands each line into its five (dimension, key) rows."""
-    keyed = fact.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(out).alias("dim"), F.col(c).alias("key")) for out, c in LEADER_DIMENSIONS])
-        ),
-        "sales",
-    )
-    sums = (
-        keyed.groupBy("dim", "key")
-        .agg(F.sum("sales").alias("revenue"))
-        .where(F.col("key").isNotNull() & F.col("revenue").isNotNull())
-    )
-    best = sums.groupBy("dim").agg(
-        F.min_by("key", F.struct((-F.col("revenue")).alias("neg"), F.col("key"))).alias("leader")
-    )
-    return best.agg(
-        *[F.max(F.when(F.col("dim") == out, F.col("leader"))).alias(out) for out, _ in LEADER_DIMENSIONS]
+    """Top region, category, segment, state and product name by revenue; a tie goes to the smallest key."""
+    return _leaders(dimension_sums(fact, [c for _, c in LEADER_DIMENSIONS]))
+
+
+def _leaders(sums: DataFrame) -> DataFrame:
+    known = sums.where(F.col("key").isNotNull() & F.col("revenue").isNotNull())
+    first = F.struct((-F.col("revenue")).alias("neg"), F.col("key"))
+    return known.agg(
+        *[F.min_by(F.when(F.col("dimension") == c, F.col("key")), F.when(F.col("dimension") == c, first)).alias(out) for out, c in LEADER_DIMENSIONS]
     )
 
 
@@ -321,14 +306,12 @@ SELECT {_duck_leader('region')} AS top_region, {_duck_leader('category')} AS top
 
 def worst_margin_category(fact: DataFrame) -> DataFrame:
     """The category with the lowest mean line margin; a tie goes to the smallest name."""
-    means = (
-        _margin_lines(fact)
-        .where(F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.avg("margin_pct").alias("m"))
-        .where(F.col("m").isNotNull())
-    )
-    return means.agg(F.min_by("category", F.struct("m", "category")).alias("worst_margin_category"))
+    return _worst_category(dimension_sums(fact, ["category"]))
+
+
+def _worst_category(sums: DataFrame) -> DataFrame:
+    known = sums.where("dimension = 'category' and key is not null and margin_pct is not null")
+    return known.agg(F.min_by("key", F.struct("margin_pct", "key")).alias("worst_margin_category"))
 
 
 WORST_MARGIN_CATEGORY_SQL = f"""
@@ -343,14 +326,14 @@ def exec_summary(fact: DataFrame) -> DataFrame:
     """The executive summary as one nested row: totals, date range, leaders, the
     worst-margin category, mean shipping days and four breakdown arrays.
 
-    Each part is a one-row aggregate used as a single scalar subquery (the leaders
-    as one struct, the four arrays as one struct); the arrays hold one element per
-    month, region, category or segment.
+    One pass over the lines gives the totals and distinct counts, another the sums by
+    dimension that leaders, worst category and arrays derive from.
     """
+    sums = materialize(dimension_sums(fact, [*BREAKDOWNS, "state", "product_name"]))
     totals = summary_totals(fact)
-    leaders = revenue_leaders(fact).select(F.struct(*[out for out, _ in LEADER_DIMENSIONS]).alias("l")).scalar()
-    worst = worst_margin_category(fact).scalar()
-    parts = summary_breakdowns(fact)
+    leaders = _leaders(sums).select(F.struct(*[out for out, _ in LEADER_DIMENSIONS]).alias("l")).scalar()
+    worst = _worst_category(sums).scalar()
+    parts = _breakdowns(sums)
 
     def array_of(name: str, label: str, value: str) -> F.Column:
         entry = F.struct(F.col("key").alias(label), F.col("revenue"), F.col(value).alias(value))
