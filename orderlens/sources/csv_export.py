@@ -52,10 +52,10 @@ def _field(i: int) -> Column:
 
 
 def _date_ok(value: Column) -> Column:
-    """True when a date field is missing or a real month/day/year date."""
+    """True when a date field is missing or a real month/day/year date; white space alone is neither."""
     v = strip_ws(value)
     real = v.rlike(DATE_SHAPE) & F.try_to_date(v, DATE_PATTERN).isNotNull()
-    return value.isNull() | (v == "") | real
+    return value.isNull() | (value == "") | real
 
 
 def _typed(value: Column, dtype: T.DataType, trim_text: bool) -> Column:

@@ -84,11 +84,11 @@ def test_delays_across_days(spark):
 
 
 def test_nightly_refresh(lines, spark, tmp_path):
-    """Row 1 is corrected, row 2 deleted, row 3 stays; a file brings one line, another is rejected."""
+    """Row 1 is corrected, row 2 deleted, row 3 stays; a file brings one line, two others are rejected."""
     stored = lines({}, {}, {"row_id": 2}, {"row_id": 3, "order_id": " o3\t"})
     header = "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,Discount,Profit"
     line = '90,o9,{},03/04/2023,Ground,c9,"Bo, Jr",Consumer,N,C,Alda,00001,West,p9,Paper,Pads,Pad,900.0,1,0,90.0'
-    export = [(f, n, bytearray(t, "latin-1")) for f, date in (("good", "3/2/2023"), ("bad", "13/45/2023")) for n, t in ((1, header), (2, line.format(date)))]
+    export = [(f, n, bytearray(t, "latin-1")) for f, date in (("good", "3/2/2023"), ("bad", "13/45/2023"), ("blank", " ")) for n, t in ((1, header), (2, line.format(date)))]
     export = spark.createDataFrame(export, "file_name string, line_no long, line binary")
     change = lines({"sales": 10.0}, {"row_id": 2}).selectExpr(
         "row_id as change_id", "row_id", "if(row_id = 2, 'delete', 'upsert') as op", "timestamp_ntz'2024-01-01' as changed_at", *[c for c in LINE_COLUMNS if c != "row_id"])
@@ -96,5 +96,5 @@ def test_nightly_refresh(lines, spark, tmp_path):
         fact = etl_job.refresh_fact(spark, stored, export, change.unionByName(change), str(tmp_path))
         found = sorted((r.row_id, r.source, r.order_id, r.sales) for r in fact.collect())
         assert found == [(1, "change", "o1", 10.0), (3, "stored", "o3", 100.0), (90, "file", "o9", 900.0)]
-    assert [r.file_name for r in spark.read.parquet(f"{tmp_path}/rejected_files").collect()] == ["bad"]
+    assert {r.file_name for r in spark.read.parquet(f"{tmp_path}/rejected_files").collect()} == {"bad", "blank"}
     assert json.loads(fact_store.read_summary(spark, f"{tmp_path}/summary").toJSON().first())["total_revenue"] == 1010.0
