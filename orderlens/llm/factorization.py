@@ -180,11 +180,11 @@ def learn(docs: DataFrame, labels: DataFrame, features: Callable, sample: int =
 
 def score(docs: DataFrame, machine: Machine, features: Callable) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(machine))
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("score", T.DoubleType())])
 
     def start():
-        memo, machine = WordMemo(lambda feature: zlib.crc32(feature)), shared.value
+        memo, machine = WordMemo(lambda feature: zlib.crc32(feature)), Machine(**shared.value)
         return lambda doc_id, *values: [(doc_id, machine.score(hashed(features(*values), memo)))]
 
     return map_rows(docs, start, schema)
@@ -192,10 +192,10 @@ def score(docs: DataFrame, machine: Machine, features: Callable) -> DataFrame:
 
 def keep(docs: DataFrame, machine: Machine, features: Callable, columns: list[str], threshold: float) -> DataFrame:
     """The whole rows of ``docs`` whose ``columns`` give a score of ``threshold`` or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(machine))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, machine = WordMemo(lambda feature: zlib.crc32(feature)), shared.value
+        memo, machine = WordMemo(lambda feature: zlib.crc32(feature)), Machine(**shared.value)
         for batch in batches:
             rows = zip(*(batch.column(batch.schema.names.index(c)) for c in columns), strict=True)
             kept = [machine.score(hashed(features(*(v.as_py() for v in row)), memo)) >= threshold for row in rows]

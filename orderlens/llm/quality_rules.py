@@ -156,10 +156,10 @@ def judge(docs: DataFrame, references: References) -> DataFrame:
         + [T.StructField(name, T.BooleanType()) for name in ("base_failed", "kept")]
         + [T.StructField(name, T.DoubleType()) for name in ("class_distance", "word_distance")]
     )
-    shared = docs.sparkSession.sparkContext.broadcast(references)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(references))
 
     def start():
-        known = shared.value
+        known = References(**shared.value)
         common = sorted(set().union(*known.words))
         index = {word: n for n, word in enumerate(common)}
         # Counts of the languages' common words, from counts of all of them.
