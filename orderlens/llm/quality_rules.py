@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.batches import map_rows
+from orderlens.llm.batches import as_batch, map_rows
+from orderlens.session import materialize
 
 LEAST_WORDS = 10
 #: Percentage of words in repeated windows beyond which a text fails.
@@ -38,10 +39,9 @@ COMPARED_WORDS = 40
 CLASS_LIMIT = (0.13, 1.5)
 WORD_LIMIT = (0.12, 3.2)
 #: Character classes by byte: capitals, small letters, digits, white space, sentence marks, other ASCII signs, non-ASCII.
-BYTE_CLASS = np.array(
-    [0 if 65 <= b <= 90 else 1 if 97 <= b <= 122 else 2 if 48 <= b <= 57 else 3 if b in WHITE else 4 if b in b".,;:!?'\"()-" else 5 if b < 128 else 6 for b in range(256)]
-)
-CLASSES = 7
+CLASS_RANGES = (range(65, 91), range(97, 123), range(48, 58), WHITE, b".,;:!?'\"()-", range(128), range(256))
+BYTE_CLASS = np.array([next(n for n, own in enumerate(CLASS_RANGES) if b in own) for b in range(256)])
+CLASSES = len(CLASS_RANGES)
 
 
 @dataclass
@@ -83,16 +83,18 @@ def learn_references(docs: DataFrame) -> References:
         rows = [(lang, None, n, kind) for lang, own in classes.items() for kind, n in enumerate(own.tolist())]
         rows += [(lang, word, float(n), None) for lang, own in words.items() for word, n in frequent(own, total[lang]).items()]
         rows += [(lang, None, float(n), None) for lang, n in total.items()]
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.float64(), pa.int32()), strict=True)], ["lang", "word", "n", "class"])
+        yield as_batch(rows, pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.float64(), "class": pa.int32()}))
 
     def frequent(own: Counter, total: int) -> Counter:
         return Counter({word: n for word, n in own.items() if n >= RARE * total})
 
     known = docs.where("text is not null and lang is not null").select("lang", "text")
-    counts = known.mapInArrow(count, "lang string, word binary, n double, class int").groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.desc("n"), "word"))
-    rows = counts.withColumn("place", place).where((F.col("place") <= COMMON_WORDS) | F.col("word").isNull()).collect()
+    counted = known.mapInArrow(count, "lang string, word binary, n double, class int")
+    counts = materialize(counted.groupBy("lang", "word", "class").agg(F.sum("n").alias("n")))
+    # Spark keeps no more than the wanted rows of each language before it ranks them.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = counts.where("word is not null").withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    rows = common.unionByName(counts.where("word is null").withColumn("place", F.lit(None).cast("int"))).collect()
     langs = sorted({r.lang for r in rows})
     classes, shares = np.zeros((len(langs), CLASSES)), np.zeros((len(langs), COMMON_WORDS + 1))
     words: list[dict[bytes, int]] = [{} for _ in langs]
