@@ -136,7 +136,8 @@ def descend(rows: list[np.ndarray], label: np.ndarray) -> Machine:
             error = (1 / (1 + np.exp(-np.clip(value, -30, 30))) - label[part]) / len(part)
             touched, where = np.unique(f, return_inverse=True)
             g = np.bincount(where, error[own], len(touched)) + 1e-5 * weights[touched]
-            gv = np.stack([np.bincount(where, error[own] * (sums[own, k] - v[:, k]), len(touched)) for k in range(FACTORS)], 1) + 1e-4 * vectors[touched]
+            pull = error[own, None] * (sums[own] - v)
+            gv = np.stack([np.bincount(where, pull[:, k], len(touched)) for k in range(FACTORS)], 1) + 1e-4 * vectors[touched]
             seen_w[touched] += g**2
             seen_v[touched] += gv**2
             seen_c += error.sum() ** 2

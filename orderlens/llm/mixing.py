@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.slicing import null_safe_join
 from orderlens.session import materialize
 
 #: Passes over a source at most.
@@ -42,9 +43,10 @@ def source_targets(sizes: DataFrame, curriculum: Sequence[Sequence[float]], most
     """
     schedule = F.array(*(F.array(*(F.lit(float(w)) for w in phases)) for phases in curriculum))
     by_name = Window.orderBy(F.col("source").isNull(), F.col("source").cast("binary"))
-    weighed = sizes.withColumn("phases", F.element_at(schedule, ((F.row_number().over(by_name) - 1) % len(curriculum) + 1).cast("int"))).withColumn(
-        "weight", F.aggregate("phases", F.lit(0.0), lambda total, w: total + w) / F.size("phases")
-    )
+    place = (F.row_number().over(by_name) - 1) % len(curriculum) + 1
+    weighed = sizes.withColumn("phases", F.element_at(schedule, place.cast("int")))
+    mean = F.aggregate("phases", F.lit(0.0), lambda total, w: total + w) / F.size("phases")
+    weighed = weighed.withColumn("weight", mean)
     cap = F.col("source_size") * float(most_passes)
     order = Window.orderBy(cap / F.col("weight"), F.col("source").isNull(), F.col("source").cast("binary"))
     everything = Window.partitionBy()
@@ -72,6 +74,32 @@ def due_time(words: Column, target: Column, phases: Column) -> Column:
     return F.aggregate(phases, start, phase)["time"]
 
 
+def with_begin(sized: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``begin``: the words of a document's source that come before it in the source's order."""
+    blocks = sizes.select("source", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
+    dealt = null_safe_join(sized, blocks, ["source"]).withColumn("block", F.pmod("draw", "blocks"))
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("source", "block").agg(F.sum("size").alias("words"))
+    starts = starts.select("source", "block", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("source", "block").orderBy("draw", "doc_id", "size")
+    own = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    begun = null_safe_join(dealt.withColumn("own", own), starts, ["source", "block"])
+    return begun.withColumn("begin", F.col("start") + F.col("own")).drop("draw", "blocks", "block", "own", "start")
+
+
+def with_last_documents(read: DataFrame, most_passes: int) -> DataFrame:
+    """Read one more document of each source: of those read least, the one that fits the source's gap best."""
+    counts = F.when(F.col("size") > 0, F.col("readings"))
+    given = F.sum(F.col("size") * F.col("readings"))
+    gaps = read.groupBy("source").agg((F.first("target") - given).alias("gap"), F.min(counts).alias("least"))
+    misfit = F.abs(F.col("size") - F.col("gap"))
+    fitting = null_safe_join(read, gaps, ["source"]).where((F.col("size") > 0) & (F.col("readings") == F.col("least")))
+    fitting = fitting.where((misfit < F.col("gap")) & (F.col("readings") < most_passes))
+    added = fitting.groupBy("source").agg(F.min(F.struct(misfit, "begin"))["begin"].alias("added"))
+    more = F.when((F.col("begin") == F.col("added")) & (F.col("size") > 0), 1).otherwise(0)
+    return null_safe_join(read, added, ["source"]).withColumn("readings", F.col("readings") + more)
+
+
 def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, most_passes: int = MOST_PASSES) -> DataFrame:
     """Decide how often and when each document is read, so that every source meets its target.
 
@@ -84,44 +112,24 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
     for each reading, 0 to 1), sorted by the first of them, unread documents last.  A document
     without words is not read.  Rows without ``doc_id`` take part like others.
     """
-    text_hash = F.xxhash64("text").alias("text_hash")
-    sized = materialize(docs.select("doc_id", "source", text_hash, F.xxhash64("doc_id", "text").alias("draw"), word_count(F.col("text")).alias("size")))
+    text_hash, draw = F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", "text").alias("draw")
+    sized = materialize(docs.select("doc_id", "source", text_hash, draw, word_count(F.col("text")).alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(sizes.drop("documents"), curriculum, most_passes)
-    blocks = sizes.select(F.col("source").alias("of"), F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
-    dealt = sized.join(blocks, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", F.pmod("draw", "blocks")).drop("of", "blocks")
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        dealt.groupBy("source", "block").agg(F.sum("size").alias("words"))
-        .select(F.col("source").alias("of"), F.col("block").alias("part"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    )
-    within = Window.partitionBy("source", "block").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (
-        dealt.withColumn("begin", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
-        .withColumn("begin", F.col("begin") + F.col("start")).drop("of", "part", "start", "block", "draw")
-    )
-    of_source = targets.withColumnRenamed("source", "of")
     # Pass n over a source begins after n times its size; a document is read in each pass that reaches its end.
-    whole = F.floor((F.col("target") - F.col("begin") - F.col("size")) / F.greatest("source_size", F.lit(1))) + 1
-    read = materialize(
-        begun.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("readings", F.when(F.col("size") > 0, F.greatest(whole, F.lit(0))).otherwise(0).cast("int"))
-    )
-    gaps = read.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("readings"))).alias("gap"), F.min(F.when(F.col("size") > 0, F.col("readings"))).alias("least"))
-    gaps = gaps.withColumnRenamed("source", "of")
-    misfit = F.abs(F.col("size") - F.col("gap"))
-    open_rows = read.join(gaps, F.col("source").eqNullSafe(F.col("of")) & (F.col("readings") == F.col("least")) & (F.col("size") > 0))
-    last = open_rows.where((misfit < F.col("gap")) & (F.col("readings") < most_passes)).groupBy("of").agg(F.min(F.struct(misfit, "begin"))["begin"].alias("added"))
-    more = F.when((F.col("begin") == F.col("added")) & (F.col("size") > 0), 1).otherwise(0)
-    passes = F.when(F.col("readings") > 0, F.sequence(F.lit(0), F.col("readings") - 1)).otherwise(F.array().cast("array<int>"))
-    due = lambda n: due_time(F.col("begin") + n * F.col("source_size"), F.col("target"), F.col("phases"))
-    return (
-        read.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumn("readings", F.col("readings") + more)
-        .select("doc_id", "text_hash", "size", "source_size", "target", (F.col("size") * F.col("readings")).alias("taken"), F.transform(passes, due).alias("times"))
-        .orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id")
+    passes = F.floor((F.col("target") - F.col("begin") - F.col("size")) / F.greatest("source_size", F.lit(1))) + 1
+    readings = F.when(F.col("size") > 0, F.greatest(passes, F.lit(0))).otherwise(0).cast("int")
+    read = materialize(null_safe_join(with_begin(sized, sizes), targets, ["source"]).withColumn("readings", readings))
+    numbers = F.when(F.col("readings") > 0, F.sequence(F.lit(0), F.col("readings") - 1)).otherwise(F.array().cast("array<int>"))
+
+    def due(n: Column) -> Column:
+        return due_time(F.col("begin") + n * F.col("source_size"), F.col("target"), F.col("phases"))
+
+    taken = (F.col("size") * F.col("readings")).alias("taken")
+    decided = with_last_documents(read, most_passes).select(
+        "doc_id", "text_hash", "size", "source_size", "target", taken, F.transform(numbers, due).alias("times")
     )
+    return decided.orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:

@@ -68,7 +68,12 @@ def permuted_digits(digits: Column, key: str, undo: bool = False) -> Column:
 
 def check_sum(digits: Column) -> Column:
     """Luhn's sum: from the right, each second digit counts double, less 9 if that has two digits."""
-    weighed = F.transform(F.split(F.reverse(digits), ""), lambda d, n: d.cast("int") * (1 + n % 2) - F.when((n % 2 == 1) & (d.cast("int") > 4), 9).otherwise(0))
+
+    def weight(digit: Column, n: Column) -> Column:
+        value = digit.cast("int")
+        return value * (1 + n % 2) - F.when((n % 2 == 1) & (value > 4), 9).otherwise(0)
+
+    weighed = F.transform(F.split(F.reverse(digits), ""), weight)
     return F.aggregate(weighed, F.lit(0), lambda total, d: total + d)
 
 
@@ -104,7 +109,8 @@ def phone(found: Column, key: str) -> Column:
 
     def permute(digits: Column) -> Column:
         kept = F.greatest(F.length(digits) - 10, F.when(found.startswith("+"), 1).otherwise(0))
-        return let(F.concat(F.substring(digits, F.lit(1), kept), permuted_digits(F.substring(digits, kept + 1, F.length(digits)), key)), lambda d: with_digits(found, d))
+        other = permuted_digits(F.substring(digits, kept + 1, F.length(digits)), key)
+        return let(F.concat(F.substring(digits, F.lit(1), kept), other), lambda d: with_digits(found, d))
 
     return let(only_digits(found), permute)
 
@@ -121,19 +127,24 @@ def ip(found: Column, key: str) -> Column:
 
 def date(found: Column, key: str) -> Column:
     """Another day of the years 1900 to 2099, in the same notation; what is no day of these stays."""
-    shapes = {"-": ["yyyy-MM-dd"], "/": ["d/M/yyyy", "M/d/yyyy"], ".": ["d.M.yyyy"]}
+    # Notations by separator: how a date is read, and how its pseudonym is written.
+    shapes = {
+        "-": [("yyyy-MM-dd", "yyyy-MM-dd")],
+        "/": [("d/M/yyyy", "dd/MM/yyyy"), ("M/d/yyyy", "MM/dd/yyyy")],
+        ".": [("d.M.yyyy", "dd.MM.yyyy")],
+    }
     first = F.lit(FIRST_DAY).cast("date")
 
-    def moved(shape: str) -> Column:
+    def moved(read: str, written: str) -> Column:
         def permute(day: Column) -> Column:
             pair = permuted(F.floor(day / DAYS[1]), day % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key)
-            other = let(pair, lambda p: F.date_format(F.date_add(first, (p["a"] * DAYS[1] + p["b"]).cast("int")), shape.replace("d", "dd").replace("M", "MM") if "yyyy-" not in shape else shape))
-            return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), other)
+            other = let(pair, lambda p: F.date_add(first, (p["a"] * DAYS[1] + p["b"]).cast("int")))
+            return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(other, written))
 
-        return let(F.datediff(F.try_to_timestamp(found, F.lit(shape)).cast("date"), first), permute)
+        return let(F.datediff(F.try_to_timestamp(found, F.lit(read)).cast("date"), first), permute)
 
-    options = F.when(found.contains("-"), F.coalesce(*map(moved, shapes["-"]))).when(found.contains("/"), F.coalesce(*map(moved, shapes["/"])))
-    return F.coalesce(options.otherwise(F.coalesce(*map(moved, shapes["."]))), found)
+    by_separator = [F.when(found.contains(mark), F.coalesce(*(moved(*shape) for shape in own))) for mark, own in shapes.items()]
+    return F.coalesce(*by_separator, found)
 
 
 def pseudonym(found: Column, key: str) -> Column:

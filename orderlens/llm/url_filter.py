@@ -56,7 +56,8 @@ def build_filter(keys: DataFrame, count: int, number: int) -> Filter:
     size = max(64, math.ceil(count * per_key))
     bit = keys.select(F.explode(F.array(*positions(F.col("key"), size, hashes, number))).alias("bit"))
     slot = (F.col("bit") / CHARACTER_BITS).cast("long")
-    packed = bit.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % CHARACTER_BITS).cast("int"))).alias("bits"))
+    own = F.call_function("shiftleft", F.lit(1), (F.col("bit") % CHARACTER_BITS).cast("int"))
+    packed = bit.groupBy(slot.alias("slot")).agg(F.bit_or(own).alias("bits"))
     every = keys.sparkSession.range(size // CHARACTER_BITS + 1).withColumnRenamed("id", "slot").join(packed, "slot", "left")
     character = F.struct("slot", F.char(F.coalesce("bits", F.lit(0))).alias("c"))
     chunks = every.groupBy((F.col("slot") / CHUNK).cast("long").alias("chunk")).agg(
