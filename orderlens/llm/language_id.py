@@ -32,7 +32,7 @@ SCRIPT_STARTS = {
     0x0E00: "Thai", 0x0E80: "Other", 0x10A0: "Georgian", 0x1100: "Hangul", 0x1200: "Ethiopic", 0x1380: "Other",
     0x1E00: "Latin", 0x1F00: "Greek", 0x2000: "Other", 0x3040: "Kana", 0x3100: "Other", 0x3400: "Han",
     0xA000: "Other", 0xAC00: "Hangul", 0xD7B0: "Other", 0xF900: "Han", 0xFB00: "Other", 0x20000: "Han",
-}
+}
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 STARTS = np.array(list(SCRIPT_STARTS), np.uint32)
 SCRIPT_OF_START = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
@@ -100,19 +100,19 @@ def best_labels(scores: np.ndarray, switch: float) -> np.ndarray:
     lowest[1:], lowest[0] = lowest[:-1].copy(), 0
     if (gain - lowest).max() <= switch / 2:
         return np.full(len(scores), best)
-    reached, origin = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int32)
-    own = np.arange(scores.shape[1])
-    for n, word in enumerate(scores):
-        top = int(reached.argmax())
-        changed = reached[top] - switch > reached
-        origin[n] = np.where(changed, top, own)
-        reached = np.where(changed, reached[top] - switch, reached) + word
-    labels = np.empty(len(scores), np.int64)
-    label = int(reached.argmax())
-    for n in range(len(scores) - 1, -1, -1):
-        labels[n] = label
-        label = int(origin[n, label])
-    return labels
+    # Plain lists: for a few languages they are many times faster than arrays of that size.
+    reached = [[0.0] * scores.shape[1]]
+    for word in scores.tolist():
+        changed = max(reached[-1]) - switch
+        reached.append([(r if r >= changed else changed) + s for r, s in zip(reached[-1], word, strict=True)])
+    label = reached[-1].index(max(reached[-1]))
+    labels = []
+    for before in reversed(reached[:-1]):
+        labels.append(label)
+        top = max(before)
+        if before[label] < top - switch:
+            label = before.index(top)
+    return np.array(labels[::-1])
 
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], switch: float = SWITCH) -> DataFrame:
