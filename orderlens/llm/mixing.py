@@ -21,6 +21,8 @@ from orderlens.session import materialize
 
 #: Passes over a source at most.
 MOST_PASSES = 3
+#: Size classes for each doubling of the size, among documents that close a source's gap.
+SIZE_CLASSES = 6
 #: Documents of a block, whose running total one task takes.
 BLOCK_DOCUMENTS = 4096
 WHITE = "\\t\\n\\x0B\\f\\r "
@@ -88,16 +90,28 @@ def with_begin(sized: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def with_last_documents(read: DataFrame, most_passes: int) -> DataFrame:
-    """Read one more document of each source: of those read least, the one that fits the source's gap best."""
+    """Close each source's gap: of the documents read least, take the longest that fits, then the next.
+
+    One document of each size class is on offer, so that a source's choice fits in one row.
+    """
     counts = F.when(F.col("size") > 0, F.col("readings"))
     given = F.sum(F.col("size") * F.col("readings"))
     gaps = read.groupBy("source").agg((F.first("target") - given).alias("gap"), F.min(counts).alias("least"))
-    misfit = F.abs(F.col("size") - F.col("gap"))
     fitting = null_safe_join(read, gaps, ["source"]).where((F.col("size") > 0) & (F.col("readings") == F.col("least")))
-    fitting = fitting.where((misfit < F.col("gap")) & (F.col("readings") < most_passes))
-    added = fitting.groupBy("source").agg(F.min(F.struct(misfit, "begin"))["begin"].alias("added"))
-    more = F.when((F.col("begin") == F.col("added")) & (F.col("size") > 0), 1).otherwise(0)
-    return null_safe_join(read, added, ["source"]).withColumn("readings", F.col("readings") + more)
+    fitting = fitting.where((F.col("size") <= F.col("gap")) & (F.col("readings") < most_passes))
+    offered = fitting.groupBy("source", F.floor(F.log2("size") * SIZE_CLASSES).alias("class")).agg(
+        F.max(F.struct("size", "begin")).alias("document"), F.first("gap").alias("gap")
+    )
+    start = F.struct(F.first("gap").alias("gap"), F.array().cast("array<long>").alias("begins"))
+
+    def take(state: Column, document: Column) -> Column:
+        taken = F.struct((state["gap"] - document["size"]).alias("gap"), F.array_append(state["begins"], document["begin"]).alias("begins"))
+        return F.when(document["size"] <= state["gap"], taken).otherwise(state)
+
+    longest_first = F.sort_array(F.collect_list("document"), asc=False)
+    added = offered.groupBy("source").agg(F.aggregate(longest_first, start, take)["begins"].alias("added"))
+    chosen = (F.col("size") > 0) & F.coalesce(F.array_contains("added", F.col("begin")), F.lit(False))
+    return null_safe_join(read, added, ["source"]).withColumn("readings", F.col("readings") + chosen.cast("int"))
 
 
 def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -105,7 +119,7 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
 
     ``curriculum`` holds positive weights by phase for the sources in order of their names' code
     points, null last, and repeats if there are more sources.  A source is read in a random but
-    repeatable order; its last gap is closed by the document that fits it best.
+    repeatable order; its last gap is closed by the few documents that fit it best.
 
     Returns for every row of ``docs``: ``doc_id``, ``text_hash``, ``size`` (words, 0 for a null
     text), ``source_size``, ``target``, ``taken`` (words read, repeats counted) and ``times`` (one
