@@ -76,42 +76,84 @@ def due_time(words: Column, target: Column, phases: Column) -> Column:
     return F.aggregate(phases, start, phase)["time"]
 
 
+def with_words_before(dealt: DataFrame, words: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the sum of ``words`` over the rows of a source before each, by ``block``, then ``order``."""
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("source", "block").agg(F.sum(words).alias("words"))
+    starts = starts.select("source", "block", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("source", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = F.coalesce(F.sum(words).over(within), F.lit(0))
+    summed = null_safe_join(dealt.withColumn("own", own), starts, ["source", "block"])
+    return summed.withColumn(name, F.col("start") + F.col("own")).drop("own", "start")
+
+
 def with_begin(sized: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``begin``: the words of a document's source that come before it in the source's order."""
+    """Deal documents to blocks and add ``begin``: the words of a document's source that come before it."""
     blocks = sizes.select("source", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
     dealt = null_safe_join(sized, blocks, ["source"]).withColumn("block", F.pmod("draw", "blocks"))
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("source", "block").agg(F.sum("size").alias("words"))
-    starts = starts.select("source", "block", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "block").orderBy("draw", "doc_id", "size")
-    own = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    begun = null_safe_join(dealt.withColumn("own", own), starts, ["source", "block"])
-    return begun.withColumn("begin", F.col("start") + F.col("own")).drop("draw", "blocks", "block", "own", "start")
+    return with_words_before(dealt, "size", ("draw", "doc_id", "size"), "begin").drop("draw", "blocks")
+
+
+def fits(most_passes: int) -> Column:
+    """Whether a document may be read once more within its source's ``gap``."""
+    return (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.size("starts") < most_passes)
+
+
+def open_gaps(read: DataFrame, most_passes: int) -> DataFrame:
+    """Sources with documents that fit what is missing to the target.
+
+    Gives the missing words as ``gap``, the source's median document as ``usual``, and as ``least``
+    how often those of the fitting documents were read that were read least.
+    """
+    given = F.sum(F.col("size") * F.size("starts"))
+    usual = F.median(F.when(F.col("size") > 0, F.col("size")))
+    gaps = read.groupBy("source").agg((F.first("target") - given).alias("gap"), usual.alias("usual"))
+    fitting = null_safe_join(read, gaps, ["source"]).where(fits(most_passes))
+    least = F.min(F.size("starts")).alias("least")
+    return materialize(fitting.groupBy("source").agg(F.first("gap").alias("gap"), F.first("usual").alias("usual"), least))
+
+
+def with_more_documents(read: DataFrame, most_passes: int) -> DataFrame:
+    """Read on in sources that a long document stopped, until each lacks less than a usual document.
+
+    Each round goes once more through the documents that fit, those read least, in the source's
+    order.  It reads one document at least, and what then stops it is too long for the next round.
+    """
+    while not (gaps := open_gaps(read, most_passes).where("gap >= usual")).isEmpty():
+        offered = fits(most_passes) & (F.size("starts") == F.col("least"))
+        dealt = null_safe_join(read, gaps, ["source"]).withColumn("offered", F.when(offered, F.col("size")).otherwise(0))
+        summed = with_words_before(dealt, "offered", ("begin", "size"), "before")
+        taken = (F.col("offered") > 0) & (F.col("before") + F.col("offered") <= F.col("gap"))
+        start = F.col("target") - F.col("gap") + F.col("before")
+        starts = F.when(taken, F.array_append("starts", start)).otherwise(F.col("starts"))
+        read = materialize(summed.withColumn("starts", starts).select(*read.columns))
+    return read
 
 
 def with_last_documents(read: DataFrame, most_passes: int) -> DataFrame:
-    """Close each source's gap: of the documents read least, take the longest that fits, then the next.
+    """Close each source's last gap: of the documents read least, take the longest that fits, then the next.
 
     One document of each size class is on offer, so that a source's choice fits in one row.
     """
-    counts = F.when(F.col("size") > 0, F.col("readings"))
-    given = F.sum(F.col("size") * F.col("readings"))
-    gaps = read.groupBy("source").agg((F.first("target") - given).alias("gap"), F.min(counts).alias("least"))
-    fitting = null_safe_join(read, gaps, ["source"]).where((F.col("size") > 0) & (F.col("readings") == F.col("least")))
-    fitting = fitting.where((F.col("size") <= F.col("gap")) & (F.col("readings") < most_passes))
+    fitting = null_safe_join(read, open_gaps(read, most_passes), ["source"])
+    fitting = fitting.where(fits(most_passes) & (F.size("starts") == F.col("least")))
     offered = fitting.groupBy("source", F.floor(F.log2("size") * SIZE_CLASSES).alias("class")).agg(
         F.max(F.struct("size", "begin")).alias("document"), F.first("gap").alias("gap")
     )
-    start = F.struct(F.first("gap").alias("gap"), F.array().cast("array<long>").alias("begins"))
+    none = F.array().cast("array<struct<begin:bigint,gap:double>>")
+    start = F.struct(F.first("gap").alias("gap"), none.alias("taken"))
 
     def take(state: Column, document: Column) -> Column:
-        taken = F.struct((state["gap"] - document["size"]).alias("gap"), F.array_append(state["begins"], document["begin"]).alias("begins"))
+        own = F.struct(document["begin"].alias("begin"), state["gap"].alias("gap"))
+        taken = F.struct((state["gap"] - document["size"]).alias("gap"), F.array_append(state["taken"], own).alias("taken"))
         return F.when(document["size"] <= state["gap"], taken).otherwise(state)
 
     longest_first = F.sort_array(F.collect_list("document"), asc=False)
-    added = offered.groupBy("source").agg(F.aggregate(longest_first, start, take)["begins"].alias("added"))
-    chosen = (F.col("size") > 0) & F.coalesce(F.array_contains("added", F.col("begin")), F.lit(False))
-    return null_safe_join(read, added, ["source"]).withColumn("readings", F.col("readings") + chosen.cast("int"))
+    added = offered.groupBy("source").agg(F.aggregate(longest_first, start, take)["taken"].alias("added"))
+    own = F.filter(F.col("added"), lambda a: (F.col("size") > 0) & (a["begin"] == F.col("begin")))
+    more = F.transform(own, lambda a: F.col("target") - a["gap"])
+    starts = F.when(F.col("added").isNull(), F.col("starts")).otherwise(F.concat("starts", more))
+    return null_safe_join(read, added, ["source"]).withColumn("starts", starts)
 
 
 def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -119,7 +161,8 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
 
     ``curriculum`` holds positive weights by phase for the sources in order of their names' code
     points, null last, and repeats if there are more sources.  A source is read in a random but
-    repeatable order; its last gap is closed by the few documents that fit it best.
+    repeatable order.  Where a document is too long for what is missing, shorter ones after it are
+    read instead, and the last gap is closed by the few documents that fit it best.
 
     Returns for every row of ``docs``: ``doc_id``, ``text_hash``, ``size`` (words, 0 for a null
     text), ``source_size``, ``target``, ``taken`` (words read, repeats counted) and ``times`` (one
@@ -133,16 +176,15 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
     # Pass n over a source begins after n times its size; a document is read in each pass that reaches its end.
     passes = F.floor((F.col("target") - F.col("begin") - F.col("size")) / F.greatest("source_size", F.lit(1))) + 1
     readings = F.when(F.col("size") > 0, F.greatest(passes, F.lit(0))).otherwise(0).cast("int")
-    read = materialize(null_safe_join(with_begin(sized, sizes), targets, ["source"]).withColumn("readings", readings))
     numbers = F.when(F.col("readings") > 0, F.sequence(F.lit(0), F.col("readings") - 1)).otherwise(F.array().cast("array<int>"))
-
-    def due(n: Column) -> Column:
-        return due_time(F.col("begin") + n * F.col("source_size"), F.col("target"), F.col("phases"))
-
-    taken = (F.col("size") * F.col("readings")).alias("taken")
-    decided = with_last_documents(read, most_passes).select(
-        "doc_id", "text_hash", "size", "source_size", "target", taken, F.transform(numbers, due).alias("times")
-    )
+    # For each reading of a document, the words its source has given before.
+    starts = F.transform(numbers, lambda n: (F.col("begin") + n * F.col("source_size")).cast("double"))
+    begun = null_safe_join(with_begin(sized, sizes), targets, ["source"]).withColumn("readings", readings)
+    read = materialize(begun.withColumn("starts", starts).drop("readings"))
+    taken = (F.col("size") * F.size("starts")).alias("taken")
+    times = F.transform("starts", lambda start: due_time(start, F.col("target"), F.col("phases"))).alias("times")
+    closed = with_last_documents(with_more_documents(read, most_passes), most_passes)
+    decided = closed.select("doc_id", "text_hash", "size", "source_size", "target", taken, times)
     return decided.orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id")
 
 

@@ -57,6 +57,20 @@ def test_sources_meet_their_targets(make_docs, rows, monkeypatch):
     assert found == mixing.mix(docs.repartition(7)).collect()
 
 
+@pytest.mark.parametrize("long", [(30_000,), (30_000, 24_000, 15_000, 9_000)])
+def test_long_documents_leave_no_gap(make_docs, long):
+    docs = make_docs([(n, "w " * size, "en", "ab"[n % 2], 0) for n, size in enumerate([50] * 2000 + [size for size in long for _ in "ab"])])
+    found = mixing.mix(docs, curriculum=((1.0, 1.0), (2.0, 2.0))).collect()
+    for side in (0, 1):
+        own = [r for r in found if r.doc_id % 2 == side]
+        assert 0 <= own[0].target - sum(r.taken for r in own) < 50
+        # At even weights each document is due when the words before it have been given.
+        before = 0
+        for time, size in sorted((t, r["size"]) for r in own for t in r.times if side == 0):
+            assert time == pytest.approx(before / own[0].target)
+            before += size
+
+
 def test_schedule_decides_when(make_docs):
     docs = make_docs([(n, "one two", "en", "ab"[n % 2], 0) for n in range(400)])
     early = mixing.mix(docs, curriculum=((3.0, 1.0), (1.0, 3.0))).collect()
