@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of at most 2048 tokens."""
-    return packing.pack(docs, queries.tokenizer_file(), capacity=2048, end_id=0)
+    """Place the token ids of all documents in sequences of at most 2048."""
+    return packing.pack(docs, queries.tokenizer_file(), capacity=2048, end_id=0, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -54,7 +54,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``sf_dir``; returns the packed pieces."""
+    """Apply the stages to the documents of ``sf_dir``; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     folder = os.path.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex[:12]}")
     for number, (_, stage) in enumerate(STAGES):

@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             for piece in range((total - 1) // capacity + 1):
                 own = ids[4 * at : 4 * stop]
                 row = (doc_id, piece, at, stop - at, zlib.crc32(own))
-                yield (*row, np.frombuffer(own, "<u4").tolist()) if with_ids else row
+                yield (*row, np.frombuffer(own, "<i4")) if with_ids else row
                 at, stop = stop, stop + capacity
 
         return pieces

@@ -43,4 +43,6 @@ def test_stages(spark, corpus, tmp_path):
 
 
 def test_run(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus).count() > 200
+    packed = corpus_pipeline.run(spark, corpus)
+    assert packed.count() > 200
+    assert all(len(r.ids) == r.length for r in packed.select("ids", "length").collect())
