@@ -40,8 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of all documents in sequences of at most 2048."""
-    return packing.pack(docs, queries.tokenizer_file(), capacity=2048, end_id=0, with_ids=True)
+    """Place the token ids of all documents in sequences of at most 2048, numbered in training order.
+
+    The documents were written in that order, so it is the one of their files and of the rows in them.
+    """
+    file = F.col("_metadata.file_name")
+    # Numbers of files have five digits or, from 100,000 on, more.
+    order = [F.length(file), file, F.col("_metadata.row_index")]
+    return packing.pack(docs, queries.tokenizer_file(), capacity=2048, end_id=0, with_ids=True, order=order)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

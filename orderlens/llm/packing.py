@@ -3,8 +3,9 @@
 Only documents longer than a sequence are cut.  Pieces are placed by the sum-of-squares rule:
 keep a count of open sequences for each residual gap, and put a piece where the sum of the
 squared counts becomes smallest.  That keeps a stock of varied gaps, so that most sequences
-end up exactly full.  Pieces are dealt at random into groups of bounded size that Spark packs
-independently; a group is large enough for its last open sequences not to matter.
+end up exactly full.  Pieces are dealt into groups of bounded size that Spark packs independently;
+a group is large enough for its last open sequences not to matter.  They are dealt at random, or,
+where documents have an order to be trained in, by ranges of it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 import json
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -26,6 +28,8 @@ from orderlens.session import materialize
 
 #: Pieces that one task packs together.
 GROUP_PIECES = 1 << 14
+#: Sequences that a range of ordered documents fills; within a range the order is kept only roughly.
+RANGE_SEQUENCES = 128
 #: How byte-level tokenizers split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -141,7 +145,29 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def in_ranges(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add ``position``, the place of a piece among the stored ``pieces``, and ``group``, its range of them."""
+    # The id has the partition's number above the lower 33 bits, and the row's place in it there.
+    numbered = pieces.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33))
+    parts = materialize(numbered.groupBy("part").agg(F.count("*").alias("pieces"), F.sum("length").alias("tokens")))
+    total = parts.agg(F.sum("pieces").alias("pieces"), F.sum("tokens").alias("tokens")).first()
+    size = max(1, min(GROUP_PIECES, RANGE_SEQUENCES * capacity * (total.pieces or 0) // (total.tokens or 1)))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
+    position = F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)
+    placed = numbered.join(F.broadcast(starts), "part").withColumn("position", position)
+    return placed.withColumn("group", F.floor(F.col("position") / size)).drop("part", "row", "before")
+
+
+def in_order(sequence: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Number sequences anew by the mean position of their pieces."""
+    mean = np.bincount(sequence, position - position.min()) / np.bincount(sequence)
+    return np.argsort(np.argsort(mean, kind="stable"))[sequence]
+
+
+def pack(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False, order: Sequence[Column] = ()
+) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     Returns a row for each piece of a document: ``doc_id``, ``piece`` (from 0), ``start`` (tokens
@@ -149,15 +175,25 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
     numbers), ``ids`` if asked for, ``sequence_id`` and ``offset`` (its place there).  A null or
     empty text is a document of ``end_id`` alone.  Rows without ``doc_id`` and repeated rows are
     packed like others, each in its own place.
+
+    With ``order``, columns of ``docs`` to sort by, ascending ``sequence_id`` follows that order:
+    documents share sequences only with others of their range of :data:`RANGE_SEQUENCES` sequences.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_file, capacity, end_id, with_ids))
-    groups = pieces.count() // GROUP_PIECES + 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    rows = docs.orderBy(*order) if order else docs
+    pieces = materialize(token_pieces(rows, tokenizer_file, capacity, end_id, with_ids))
+    if order:
+        dealt = in_ranges(pieces, capacity)
+    else:
+        groups = pieces.count() // GROUP_PIECES + 1
+        dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     result = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def placed(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
         sequence, offset = place(rows["length"].to_numpy(), capacity)
+        if "position" in rows.column_names:
+            sequence = in_order(sequence, rows["position"].to_numpy())
+            rows = rows.drop_columns("position")
         number = (rows["group"][0].as_py() << 32) + sequence
         rows = rows.drop_columns("group")
         return rows.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))

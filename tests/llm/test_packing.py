@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import packing
@@ -76,5 +77,21 @@ def test_every_token_has_its_place(make_docs, tokenizer, monkeypatch):
     assert len({r.sequence_id for r in packed}) <= sum(r.length for r in packed) / 64 * 1.02 + 2
 
 
+def test_sequences_follow_the_order(make_docs, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_SEQUENCES", 20)
+    rng = random.Random(6)
+    docs = make_docs([(n, "alpha " * rng.choice([1, 10, 30, 150])) for n in range(2000)]).repartition(5)
+    packed = packing.pack(docs, FILE, capacity=64, order=[F.col("doc_id").desc()]).orderBy("sequence_id", "offset").collect()
+    check_gapless([(r.sequence_id, r.offset, r.length) for r in packed], 64)
+    assert {r.doc_id for r in packed} == set(range(2000))
+    # A document is at most a range away from its place.
+    total, before = sum(r.length for r in packed), 0
+    for r in packed:
+        assert abs(before / total - (1999 - r.doc_id) / 2000) < 0.1
+        before += r.length
+    assert len({r.sequence_id for r in packed}) <= total / 64 * 1.06
+
+
 def test_empty_table(make_docs):
     assert packing.pack(make_docs([]), FILE).count() == 0
+    assert packing.pack(make_docs([]), FILE, order=[F.col("doc_id")]).count() == 0

@@ -7,6 +7,8 @@ import random
 import corpus_pipeline
 import pytest
 
+from orderlens.llm import packing
+
 
 @pytest.fixture(scope="module")
 def corpus(make_docs, spark, tmp_path_factory):
@@ -46,3 +48,12 @@ def test_run(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus)
     assert packed.count() > 200
     assert all(len(r.ids) == r.length for r in packed.select("ids", "length").collect())
+
+
+def test_sequences_keep_the_training_order(spark, make_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_SEQUENCES", 2)
+    docs = make_docs([(n, "word " * 200) for n in range(300)])
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    by_sequence = [r.doc_id for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset))]
+    assert len(by_sequence) == 300 and all(abs(n - doc_id) < 30 for n, doc_id in enumerate(by_sequence))
