@@ -14,14 +14,33 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+IP = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)"
+DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w/-]|\.\d)"
+SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+#: International phone numbers that are whole after these digits, so that a number after them is another one:
+#: by countries of ten and of eight digits, and in the usual groups of nine digits or more.
+WHOLE_PHONES = (
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+(?:4[57]|65|85[23])(?:[ .-]?\d){8}",
+    r"\+\d{9,15}",
+    r"\+\d{1,3}[ .-]?(?:\(\d{3,4}\)|\d{3,4})[ .-]?(?:\d{3}[ .-]?\d{3,4}|\d{4}[ .-]?\d{4})",
+    r"\+\d{1,3}[ .-]?(?:\(\d\d\)|\d\d)[ .-]?(?:\d{3,4}[ .-]?\d{4}|\d{6,8})",
+)
+#: What is no group of a phone number though it begins with digits: other personal data.
+OTHER = rf"{IP}|{DATE}|{SSN}|\d{{3}}-\d{{3}}-\d{{4}}(?!\w)|\d{{4}}(?:[ -]\d{{4}}){{3}}(?!\w)|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}(?!\w)"
+PHONE = (
+    rf"(?<![\w+])(?:(?:{'|'.join(WHOLE_PHONES)})(?!\w|[.-]\d)"
+    rf"|(?:\+\d{{1,3}}[ .-]?(?:\(\d{{2,4}}\)|\d{{2,4}})(?:(?: (?!{OTHER})|[.-]?)\d{{2,4}}){{2,3}}"
+    r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w))"
+)
 #: Kinds of personal data by pattern.  Each can only begin where a run of its characters begins, so that
 #: a long text is read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w/-]|\.\d)",
-    "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
+    "ip": IP,
+    "date": DATE,
+    "ssn": SSN,
+    "phone": PHONE,
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "token": r"(?<!\w)(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{32,}+(?!\w)",
 }

@@ -65,6 +65,23 @@ def test_neighbours_and_long_texts(replaced):
     assert re.fullmatch(r"(\d{16}) \1\n([\d.]+), \2", out) and "97.51" not in long and len(long) > 399_000
 
 
+def test_phones_end_before_other_numbers(replaced):
+    phones = ["+1 (826) 555-4081", "+18265554081", "+44 20 7946 0958", "+34 912 345 678", "+45 12 34 56 78", "+49 30 123456", "+4512345678", "+49 1511 2345678"]
+    others = ["190.137.223.204", "2021-02-28", "219-09-9999", "4111 1111 1111 1111"]
+    alone = replaced(*phones, *others)
+    pairs = [(p, o) for p in range(len(phones)) for o in range(len(phones), len(alone))]
+    values = phones + others
+    assert replaced(*(f"{values[p]} {values[o]}" for p, o in pairs)) == [f"{alone[p]} {alone[o]}" for p, o in pairs]
+    assert replaced(*(f"{p} 190 items" for p in phones)) == [f"{p} 190 items" for p in alone[: len(phones)]]
+
+
+def test_phones_are_replaced_to_their_last_group(replaced):
+    phones = ["+49 89 123 456 78", "+36 20 123 45 67", "+39 06 698 123 45", "+91 98765 43210", "+33.12.34.56.78", "+1 826 555 4081-22"]
+    digits = [re.sub(r"\D", "", p) for p in phones]
+    spaced, plain = replaced(*(f"{p}, call" for p in phones)), replaced(*(f"+{d}" for d in digits))
+    assert [re.sub(r"\D", "", text) for text in spaced] == [text[1:] for text in plain] != digits
+
+
 def test_permutation_is_exact(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     moved = every.withColumn("p", pseudonyms.permuted_digits(F.col("d"), "k")).withColumn("back", pseudonyms.permuted_digits(F.col("p"), "k", undo=True)).collect()
