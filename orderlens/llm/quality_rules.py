@@ -29,9 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
 #: Common words of a language's reference.
 COMMON_WORDS = 50
-#: Words rarer than this among a language's words may be missed while counting.
-RARE = 1e-4
-#: Words a task counts at once before it drops the rare ones.
+#: Different words of a language that a task counts before it hands on their counts and starts afresh.
 COUNTED_WORDS = 500_000
 #: Texts below this number of words are not compared with references.
 COMPARED_WORDS = 40
@@ -61,14 +59,15 @@ def class_counts(raw: bytes) -> np.ndarray:
 def learn_references(docs: DataFrame) -> References:
     """Character classes and common words of each language over all texts with a ``lang`` that pass the counts.
 
-    A task counts words exactly but for those that stay rare in it, so a common word's count is
-    short by :data:`RARE` of the language's words at most, and what is shuffled is bounded.
+    Tasks hand on the counts of all words, in parts of bounded size, and Spark adds them up.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES))
         total: Counter = Counter()
+        schema = pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.float64(), "class": pa.int32()})
+        word_rows = lambda lang: [(lang, word, float(n), None) for word, n in words.pop(lang).items()]
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 raw = text.as_py().encode()
@@ -79,14 +78,12 @@ def learn_references(docs: DataFrame) -> References:
                 words[lang].update(own)
                 total[lang] += len(own)
                 if len(words[lang]) > COUNTED_WORDS:
-                    words[lang] = frequent(words[lang], total[lang])
+                    yield as_batch(word_rows(lang), schema)
         rows = [(lang, None, n, kind) for lang, own in classes.items() for kind, n in enumerate(own.tolist())]
-        rows += [(lang, word, float(n), None) for lang, own in words.items() for word, n in frequent(own, total[lang]).items()]
         rows += [(lang, None, float(n), None) for lang, n in total.items()]
-        yield as_batch(rows, pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.float64(), "class": pa.int32()}))
-
-    def frequent(own: Counter, total: int) -> Counter:
-        return Counter({word: n for word, n in own.items() if n >= RARE * total})
+        yield as_batch(rows, schema)
+        for lang in list(words):
+            yield as_batch(word_rows(lang), schema)
 
     known = docs.where("text is not null and lang is not null").select("lang", "text")
     counted = known.mapInArrow(count, "lang string, word binary, n double, class int")

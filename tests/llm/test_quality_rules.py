@@ -50,6 +50,16 @@ def test_counts_and_verdicts(make_docs, rows):
     assert not by_doc[120].base_failed and not by_doc[121].base_failed
 
 
+def test_references_count_every_word(make_docs, monkeypatch):
+    monkeypatch.setattr(quality_rules, "COUNTED_WORDS", 500)
+    # "seldom" is common in the whole, but one word among 12,000 in each part of the table.
+    texts = [" ".join(f"w{part}x{n}" for n in range(12_000)) + " seldom" for part in range(8)]
+    docs = make_docs(list(enumerate(texts)))
+    for parts in (1, 8):
+        (words,) = quality_rules.learn_references(docs.repartition(parts)).words
+        assert words[b"seldom"] == 0
+
+
 def test_distance():
     p, q = np.array([3.0, 1.0, 0.0]), np.array([0.25, 0.25, 0.5])
     own, middle = p / 4, (p / 4 + q) / 2
