@@ -15,6 +15,8 @@ from orderlens.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    source_divergence,
+    token_counts,
     toxicity,
     url_filter,
     vector_search,
@@ -110,3 +112,13 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     return pseudonyms.pseudonymise(docs, pseudonym_key()).select("doc_id", "text")
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the terms of all sources of each language."""
+    return source_divergence.compare_sources(spark.read.parquet(table_path(base_dir, "documents")))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count every document's bytes and tokens, and tell which have more than 512 tokens."""
+    return token_counts.count_tokens(spark.read.parquet(table_path(base_dir, "documents")), tokenizer_file(), limit=512)
