@@ -41,6 +41,11 @@ def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double")) * 100.0
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of a double column as a double, added as decimals: equal amounts have equal sums in whatever order they come."""
+    return F.sum(_c(amount).try_cast("decimal(28,10)")).cast("double")
+
+
 def growth_pct(current: Column | str, previous: Column | str) -> Column:
     """(current / previous - 1) * 100; null when previous is 0 or null."""
     ratio = F.try_divide(_c(current).cast("double"), _c(previous).cast("double"))

@@ -97,7 +97,7 @@ def revenue_by_segment(fact: DataFrame) -> DataFrame:
 def subcategory_performance(fact: DataFrame) -> DataFrame:
     """Revenue, profit, units and mean margin per (category, sub_category)."""
     return _m(fact).groupBy("category", "sub_category").agg(
-        F.sum("sales").alias("revenue"),
+        M.exact_sum("sales").alias("revenue"),
         F.sum("profit").alias("profit"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.avg("margin_pct").alias("avg_margin_pct"),
@@ -220,7 +220,7 @@ def top_customers(fact: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         fact.where(F.col("customer_name").isNotNull())
         .groupBy("customer_name", "segment")
-        .agg(F.sum("sales").alias("revenue"))
+        .agg(M.exact_sum("sales").alias("revenue"))
         .where(F.col("revenue").isNotNull())
         .orderBy(F.desc("revenue"), F.asc_nulls_last("customer_name"), F.asc_nulls_last("segment"))
         .limit(k)
@@ -266,9 +266,11 @@ def discount_margin_points(fact: DataFrame) -> DataFrame:
 
 
 def _fit_aggs() -> list[F.Column]:
+    # Where all discounts are equal there is no line, though rounding may leave them some variance.
+    varied = F.min("x") < F.max("x")
     return [
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
+        F.when(varied, F.regr_slope("y", "x")).alias("slope"),
+        F.when(varied, F.regr_intercept("y", "x")).alias("intercept"),
         F.count(F.lit(1)).alias("n_points"),
     ]
 

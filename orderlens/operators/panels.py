@@ -8,8 +8,8 @@ bottom sub-categories, the best customers, the discount-margin line, ship modes
 with a null view, what holds for all lines: quality totals and checks and the first
 flagged lines.
 
-Everything is derived from cells matched to views (see ``slicing``), so the work
-grows with the distinct filter combinations, not with lines times views.
+Lines are added up by the views they are in (see ``slicing``) before they are repeated for each
+view, so the work doesn't grow with lines times views.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from orderlens.session import materialize
 
 PANEL_COLUMNS = ["filter_id", "panel", "key", "key2", "metric", "value"]
 TOP_K = 10
-#: Discounts in percent are taken from here when their sums are formed, which keeps these small.
-DISCOUNT_CENTRE = 20.0
 
 
 def _melt(df: DataFrame, panel: str, metrics: list[str], key: Column | None = None, key2: Column | None = None) -> DataFrame:
@@ -42,110 +40,57 @@ def _melt(df: DataFrame, panel: str, metrics: list[str], key: Column | None = No
     return base.unpivot(["filter_id", "panel", "key", "key2"], metrics, "metric", "value")
 
 
-def _fit_cells(fact: DataFrame, extra: list[str]) -> DataFrame:
-    """Cells with the additive sums a least-squares fit and the breakdowns need."""
-    lines = fact.withColumns(
-        {"order_year": F.year("order_date"), "margin_pct": M.line_margin(), "ship_days": M.ship_days()}
-    ).withColumn("x", F.col("discount") * 100.0 - DISCOUNT_CENTRE)
-    point = F.col("x").isNotNull() & F.col("margin_pct").isNotNull()
-    x = F.when(point, F.col("x"))
-    y = F.when(point, F.col("margin_pct"))
-    cells = lines.groupBy(*slicing.CELL_DIMS, *extra).agg(
-        F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"),
-        F.sum("quantity").alias("units"),
-        F.sum("margin_pct").alias("margin_sum"),
-        F.count("margin_pct").alias("margin_n"),
-        F.sum("ship_days").alias("ship_days_sum"),
-        F.count("ship_days").alias("ship_days_n"),
-        F.count(x).alias("fit_n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.min(x).alias("x_min"),
-        F.max(x).alias("x_max"),
-    )
-    return materialize(cells)
-
-
-def _in_views(cells: DataFrame, vmap: DataFrame) -> DataFrame:
-    return cells.withColumn("cell", F.struct(*[F.col(d) for d in slicing.CELL_DIMS])).join(vmap, "cell")
-
-
 def dashboard_slice_panels(fact: DataFrame, filter_sets: DataFrame, raw: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Every panel of the dashboard for every saved view (quality panels once, with a null view)."""
-    views = slicing.views_with_sides(filter_sets)
-    cells = _fit_cells(fact, [])
-    vmap = slicing.view_cells(views, cells)
-    vc = _in_views(cells, vmap)
-    mean_margin = F.try_divide(F.sum("margin_sum"), F.sum("margin_n").cast("double"))
-
-    kpis = slicing.kpi_deltas(fact, filter_sets)
+    """Every panel of the dashboard for every saved view (quality panels once, with a null view).
+
+    One pass over the lines gives the sums of all panels, and another one the distinct orders.
+    """
+    views = slicing.view_bits(filter_sets, with_prior=True)
+    sums = slicing.sums_in_views(fact, views, list(slicing.PANEL_KEYS))
+    sums = materialize(slicing.with_orders(sums, slicing.orders_in_views(fact, views, ["all", "month", "ship_mode"])))
+    now = sums.where(F.col("side") == slicing.CUR)
+    of = lambda panel: now.where(F.col("panel") == panel).withColumns({"revenue": F.col("sales"), "avg_margin_pct": slicing.mean_margin()})
+    key, key2 = F.col("key"), F.col("key2")
+
+    kpis = slicing.kpis(sums, filter_sets)
+    overview = slicing.overview(sums, fact, filter_sets).withColumn("is_empty", F.col("is_empty").cast("int"))
+    region = slicing.region_revenue(sums)
     parts = [
         _melt(kpis, "kpi", [c for c in kpis.columns if c != "filter_id"]),
-        _melt(slicing.slice_overview(fact, filter_sets).withColumn("is_empty", F.col("is_empty").cast("int")),
-              "overview", ["total_lines", "total_customers", "slice_lines", "slice_months", "is_empty"]),
+        _melt(overview, "overview", ["total_lines", "total_customers", "slice_lines", "slice_months", "is_empty"]),
+        _melt(slicing.monthly_trend(sums), "monthly_trend", ["revenue", "profit", "orders", "margin_pct"], key=F.col("order_month")),
+        _melt(region, "region", ["revenue", "avg_margin_pct"], key=F.col("region"), key2=F.col("tier")),
+        _melt(of("segment"), "segment", ["revenue"], key=key),
     ]
-    trend = slicing.slice_monthly_trend(fact, filter_sets)
-    parts.append(_melt(trend, "monthly_trend", ["revenue", "profit", "orders", "margin_pct"], key=F.col("order_month")))
-    region = slicing.slice_region_revenue(fact, filter_sets)
-    parts.append(_melt(region, "region", ["revenue", "avg_margin_pct"], key=F.col("region"), key2=F.col("tier")))
 
-    by_cat = vc.groupBy("filter_id", "category").agg(F.sum("sales").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("filter_id"))
-    by_cat = by_cat.withColumn("share_pct", M.ratio_pct("revenue", total))
-    parts.append(_melt(by_cat, "category_share", ["revenue", "share_pct"], key=F.col("category")))
+    parts.append(_melt(of("category").withColumn("share_pct", M.ratio_pct("revenue", total)), "category_share", ["revenue", "share_pct"], key=key))
 
-    by_seg = vc.groupBy("filter_id", "segment").agg(F.sum("sales").alias("revenue"))
-    parts.append(_melt(by_seg, "segment", ["revenue"], key=F.col("segment")))
+    before = F.lag("revenue").over(Window.partitionBy("filter_id", "key2").orderBy("key"))
+    growth = M.abs_change_pct("revenue", F.when(key.isNotNull(), before))
+    parts.append(_melt(of("region_year").withColumn("growth_pct", growth), "region_year", ["revenue", "growth_pct"], key=key, key2=key2))
 
-    by_year_region = vc.groupBy("filter_id", "order_year", "region").agg(F.sum("sales").alias("revenue"))
-    before = F.lag("revenue").over(Window.partitionBy("filter_id", "region").orderBy("order_year"))
-    by_year_region = by_year_region.withColumn("growth_pct", M.abs_change_pct("revenue", F.when(F.col("order_year").isNotNull(), before)))
-    parts.append(_melt(by_year_region, "region_year", ["revenue", "growth_pct"], key=F.col("order_year"), key2=F.col("region")))
-
-    state_cells = slicing.line_cells(fact, ["state"])
-    by_state = state_cells.withColumn("cell", F.struct(*slicing.CELL_DIMS)).join(vmap, "cell").groupBy("filter_id", "state").agg(
-        F.sum("sales").alias("revenue"), mean_margin.alias("avg_margin_pct"))
-    by_state = by_state.join(state_codes, F.col("state") == F.col("state_name"), "left")
-    parts.append(_melt(by_state, "state", ["revenue", "avg_margin_pct"], key=F.col("state"), key2=F.col("state_code")))
+    by_state = of("state").join(state_codes, key == F.col("state_name"), "left")
+    parts.append(_melt(by_state, "state", ["revenue", "avg_margin_pct"], key=key, key2=F.col("state_code")))
 
     customers = slicing.slice_top_customers(fact, filter_sets, TOP_K)
     parts.append(_melt(customers, "top_customers", ["revenue"], key=F.col("customer_name"), key2=F.col("segment")))
 
-    by_mode = vc.groupBy("filter_id", "ship_mode").agg(
-        F.try_divide(F.sum("ship_days_sum").cast("double"), F.sum("ship_days_n").cast("double")).alias("avg_ship_days")
-    )
-    mode_orders = slicing.distinct_orders_per_view(fact, vmap, ["ship_mode"]).drop("side")
-    by_mode = slicing.null_safe_join(by_mode, mode_orders, ["filter_id", "ship_mode"]).select(
-        "filter_id", "ship_mode", "avg_ship_days", F.coalesce("orders", F.lit(0)).alias("order_count")
-    )
-    parts.append(_melt(by_mode, "ship_mode", ["order_count", "avg_ship_days"], key=F.col("ship_mode")))
-
-    n, sx, sy, sxy, sxx = (F.sum(c) for c in ("fit_n", "sx", "sy", "sxy", "sxx"))
-    denom = n * sxx - sx * sx
-    slope = F.when(F.min("x_min") < F.max("x_max"), F.try_divide(n * sxy - sx * sy, denom))
-    fit = vc.groupBy("filter_id").agg(slope.alias("slope"), n.alias("n_points"), sx.alias("sx"), sy.alias("sy"))
-    at_centre = F.try_divide(F.col("sy") - F.col("slope") * F.col("sx"), F.col("n_points"))
-    fit = fit.withColumn("intercept", at_centre - F.col("slope") * DISCOUNT_CENTRE)
+    shipping = F.try_divide(F.col("ship_days_sum").cast("double"), F.col("ship_days_n").cast("double"))
+    modes = of("ship_mode").withColumns({"order_count": F.col("orders"), "avg_ship_days": shipping})
+    parts.append(_melt(modes, "ship_mode", ["order_count", "avg_ship_days"], key=key))
+
+    n, sx, sy = F.col("fit_n"), F.col("sx"), F.col("sy")
+    slope = F.when(F.col("x_min") < F.col("x_max"), F.try_divide(n * F.col("sxy") - sx * sy, n * F.col("sxx") - sx * sx))
+    fit = of("all").withColumns({"slope": slope, "n_points": n})
+    at_centre = F.try_divide(sy - F.col("slope") * sx, n)
+    fit = fit.withColumn("intercept", at_centre - F.col("slope") * slicing.DISCOUNT_CENTRE)
     parts.append(_melt(fit, "discount_margin_fit", ["slope", "intercept", "n_points"]))
 
-    sub_cells = _fit_cells(fact, ["sub_category"])
-    subs = _in_views(sub_cells, slicing.view_cells(views, sub_cells)).groupBy("filter_id", "category", "sub_category").agg(
-        F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"), F.sum("units").alias("units"),
-        mean_margin.alias("avg_margin_pct"),
-    )
-    metrics = ["revenue", "profit", "units", "avg_margin_pct"]
-    top_w = Window.partitionBy("filter_id").orderBy(
-        F.desc("revenue"), F.asc_nulls_last("category"), F.asc_nulls_last("sub_category"))
-    top = subs.where(F.col("revenue").isNotNull()).withColumn("_r", F.row_number().over(top_w)).where(F.col("_r") <= TOP_K)
-    parts.append(_melt(top, "top_subcategories", metrics, key=F.col("category"), key2=F.col("sub_category")))
-    bottom_w = Window.partitionBy("filter_id").orderBy(
-        F.asc("avg_margin_pct"), F.asc_nulls_last("category"), F.asc_nulls_last("sub_category"))
-    bottom = subs.where(F.col("avg_margin_pct").isNotNull()).withColumn("_r", F.row_number().over(bottom_w)).where(
-        F.col("_r") <= TOP_K)
-    parts.append(_melt(bottom, "bottom_subcategories", metrics, key=F.col("category"), key2=F.col("sub_category")))
+    for panel, by, order in (("top_subcategories", "revenue", F.desc), ("bottom_subcategories", "avg_margin_pct", F.asc)):
+        place = F.row_number().over(Window.partitionBy("filter_id").orderBy(order(by), F.asc_nulls_last("key"), F.asc_nulls_last("key2")))
+        first = of("sub_category").where(F.col(by).isNotNull()).withColumn("place", place).where(F.col("place") <= TOP_K)
+        parts.append(_melt(first, panel, ["revenue", "profit", "units", "avg_margin_pct"], key=key, key2=key2))
 
     q = quality.quality_totals(raw).withColumn("filter_id", F.lit(None).cast("bigint"))
     parts.append(_melt(q, "quality", ["rows_loaded", "rule_hits", "flagged_rows", "clean_rows"]))

@@ -1,4 +1,4 @@
-"""Ranks within large groups."""
+"""Ranks within groups of any size."""
 
 from __future__ import annotations
 
@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 
 from orderlens.session import materialize
 
-#: Ranges per unit of the logarithm; values of a range differ by about an eighth.
-RANGES = 8
+#: Different values of a range, and so the rows of the largest ranking task.
+RANGE_VALUES = 1 << 18
 
 
 def with_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add the rank of ``value`` within ``group``: descending, ties share the lowest rank, nulls last.
 
-    Each group is split into ranges of the value.  Rows are ranked within their range, and the
-    rows in higher ranges are added, so that no task has to hold a whole group.
+    A row's rank is one more than the number of rows with higher values.  So equal values are
+    counted together, sorted over all groups and cut into ranges of a fixed size.  Each task adds up
+    the counts of one range, and what lies in the ranges before it is added from their sums.
     """
-    size = F.col(value).cast("double")
-    step = F.floor(F.log1p(F.abs(size)) * RANGES)
-    rows = materialize(rows.withColumn("_range", F.when(size < 0, -step - 1).otherwise(step)))
-    higher = Window.partitionBy("_group").orderBy(F.desc_nulls_last("_part")).rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_part")).count()
-    above = counts.select("_group", "_part", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("_above"))
-    within = F.rank().over(Window.partitionBy(group, "_range").orderBy(F.desc_nulls_last(value)))
-    ranked = rows.withColumn(name, within).join(above, F.col(group).eqNullSafe(F.col("_group")) & F.col("_range").eqNullSafe(F.col("_part")))
-    return ranked.withColumn(name, (F.col(name) + F.col("_above")).cast("int")).drop("_range", "_group", "_part", "_above")
+    rows = materialize(rows)
+    counts = rows.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    ranges = rows.count() // RANGE_VALUES + 1
+    order = F.desc_nulls_last("_value")
+    # Stored, as a range must not change when a lost task is repeated.
+    dealt = materialize(counts.repartitionByRange(ranges, "_group", order).withColumn("_range", F.spark_partition_id()))
+
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(F.col("_range").alias("_part"), F.col("_group").alias("_whole")).agg(F.sum("_rows").alias("_sum"))
+    earlier = F.sum("_sum").over(before.partitionBy("_whole").orderBy("_part"))
+    starts = sums.select("_part", "_whole", F.coalesce(earlier, F.lit(0)).alias("_before"))
+
+    higher = F.coalesce(F.sum("_rows").over(before.partitionBy("_range", "_group").orderBy(order)), F.lit(0))
+    within = dealt.withColumn("_higher", higher)
+    placed = within.join(starts, (F.col("_range") == F.col("_part")) & F.col("_group").eqNullSafe(F.col("_whole")))
+    ranks = placed.select("_group", "_value", (F.col("_before") + F.col("_higher") + 1).cast("int").alias(name))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))
+    return rows.join(ranks, same).drop("_group", "_value")

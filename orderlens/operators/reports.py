@@ -105,7 +105,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
         _margin_lines(fact)
         .groupBy("category", "sub_category", "product_name")
         .agg(
-            F.sum("sales").alias("total_revenue"),
+            M.exact_sum("sales").alias("total_revenue"),
             F.sum("profit").alias("total_profit"),
             F.avg("margin_pct").alias("avg_margin_pct"),
             F.sum("quantity").cast("bigint").alias("total_units"),
@@ -241,7 +241,7 @@ def dimension_sums(fact: DataFrame, dimensions: list[str]) -> DataFrame:
         "sales", "profit", "margin_pct",
     )
     return keyed.groupBy("dimension", "key").agg(
-        F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"), F.avg("margin_pct").alias("margin_pct")
+        M.exact_sum("sales").alias("revenue"), F.sum("profit").alias("profit"), F.avg("margin_pct").alias("margin_pct")
     )
 
 

@@ -5,28 +5,32 @@ modes); a line is in the view when, for every non-empty list, its value equals a
 element exactly.  Null or empty lists do not restrict; a null line value matches
 no element.
 
-Scaling every line by the number of views would multiply the data, so per-view
-panels work on *cells* instead: lines are first aggregated to one row per
-combination of the five filter values (plus month), a table bounded by the
-dimensions rather than by line volume.  Views are matched to cells with equi-joins
-(an unrestricted list is a wildcard key), and additive measures are summed per
-view from the cells.  Distinct orders per view use order *signatures*: each order
-is reduced to the sorted set of cells its lines fall in, orders are counted per
-signature, and only the (small) signature table is matched against views.
+Every view has a *bit*, and so has every view a year earlier.  The bits of a line say which views it is
+in: each of its five filter values allows some of them, and a line is in those that all five allow.
+Lines are added up by their bits, as most lines share theirs with many others, and only the sums are
+repeated for each view.  An order is in the views of any of its lines, so its bits are theirs combined with OR,
+and distinct orders of a view are counted without repeating an order for each view.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures as M
 from orderlens.operators.lines import FACT_LINES_SQL
 from orderlens.schema import FILTER_DIMENSIONS
-from orderlens.session import materialize
 
-CELL_DIMS = [line_col for _, line_col in FILTER_DIMENSIONS]
 CUR, PRIOR = "cur", "prior"
+#: Bits in one column; the sign is left out.
+WORD = 63
+#: Discounts in percent are taken from here when their sums are formed, which keeps these small.
+DISCOUNT_CENTRE = 20.0
+#: Customers with the highest revenue from which each view's least revenue of a leader is learned.
+FIRST_CUSTOMERS = 1_000
 
 
 # ---------------------------------------------------------------- single view
@@ -64,179 +68,179 @@ def slice_filter(fact: DataFrame, filter_sets: DataFrame, filter_id: int = 1) ->
     return lines.where(pred).select("row_id", "order_year", "region", "category", "segment", "ship_mode")
 
 
-# ---------------------------------------------------------------- views to cells
+# ---------------------------------------------------------------- views as bits
 
 
-def _cell(prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + d).alias(d) for d in CELL_DIMS])
+@dataclass
+class ViewBits:
+    """Which saved views a line is in, as bits of a few whole-number columns."""
 
+    #: (filter_id, side) of each bit.
+    views: list[tuple[int, str]]
+    #: For each filter column the values that views list, and the bits that each allows; first those that any value has.
+    allowed: dict[str, tuple[list, list[int]]]
 
-def views_with_sides(filter_sets: DataFrame, with_prior: bool = False) -> DataFrame:
-    """Views keyed by (filter_id, side).  The prior side shifts every year back by one
-    and stays unrestricted when the view has no years."""
-    lists = [c for c, _ in FILTER_DIMENSIONS]
-    cur = filter_sets.select("filter_id", F.lit(CUR).alias("side"), *lists)
-    if not with_prior:
-        return cur
-    prior = filter_sets.select(
-        "filter_id",
-        F.lit(PRIOR).alias("side"),
-        F.transform("years", lambda y: y - 1).alias("years"),
-        *[c for c in lists if c != "years"],
-    )
-    return cur.unionByName(prior)
+    @property
+    def names(self) -> list[str]:
+        return [f"_bits{n}" for n in range((len(self.views) + WORD - 1) // WORD or 1)]
 
+    def add_to(self, lines: DataFrame) -> DataFrame:
+        """Lines with their bits."""
+        places = {c: F.coalesce(F.array_position(F.lit(values), F.col(c)), F.lit(0)) if values else F.lit(0) for c, (values, _) in self.allowed.items()}
+        lines = lines.withColumns({f"_at_{c}": place.cast("int") + 1 for c, place in places.items()})
 
-def view_cells(views: DataFrame, cells: DataFrame) -> DataFrame:
-    """(filter_id, side, cell) for every cell inside every view.
+        def word(n: int) -> Column:
+            parts = []
+            for c, (_, bits) in self.allowed.items():
+                own = ", ".join(f"{b >> n * WORD & (1 << WORD) - 1}L" for b in bits)
+                parts.append(F.expr(f"element_at(array({own}), _at_{c})"))
+            return reduce(Column.bitwiseAND, parts)
 
-    Each view list becomes (dimension, value) rows, or one wildcard row when the list
-    is null or empty; each cell probes its own value and the wildcard.  A cell is in
-    a view when all five dimensions match, so only equi-joins are needed.
-    """
-    allowed = views.select(
-        "filter_id",
-        "side",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(line_col).alias("dim"),
-                        F.when(
-                            F.coalesce(F.size(list_col), F.lit(0)) > 0,
-                            F.filter(F.col(list_col).cast("array<string>"), lambda x: x.isNotNull()),
-                        )
-                        .otherwise(F.array(F.lit(None).cast("string")))
-                        .alias("vals"),
-                    )
-                    for list_col, line_col in FILTER_DIMENSIONS
-                ]
-            )
-        ),
-    ).select("filter_id", "side", "dim", F.explode("vals").alias("val"))
-    allowed = allowed.select(
-        "filter_id",
-        "side",
-        "dim",
-        F.col("val").isNull().alias("wild"),
-        F.coalesce("val", F.lit("")).alias("key"),
-    ).distinct()
-
-    keys = cells.select(_cell().alias("cell")).distinct()
-    probes = keys.select(
-        "cell",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dim"), F.col("cell")[d].cast("string").alias("key"), F.lit(False).alias("wild"))
-                    for d in CELL_DIMS
-                ]
-                + [F.struct(F.lit(d).alias("dim"), F.lit("").alias("key"), F.lit(True).alias("wild")) for d in CELL_DIMS]
-            )
-        ),
-    ).where(F.col("wild") | F.col("key").isNotNull())
-    matched = probes.join(allowed, ["dim", "key", "wild"])
-    # A view's list is either a wildcard or explicit values, so each (cell, view,
-    # dimension) matches at most once and a plain count suffices.
-    return materialize(
-        matched.groupBy("filter_id", "side", "cell")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") == len(CELL_DIMS))
-        .select("filter_id", "side", "cell")
-    )
+        return lines.withColumns({name: word(n) for n, name in enumerate(self.names)}).drop(*(f"_at_{c}" for c in self.allowed))
 
+    def per_view(self, sums: DataFrame, least: dict[int, float] | None = None) -> DataFrame:
+        """Repeat each row for the views of its bits, as ``filter_id`` and ``side``.
 
-def line_cells(fact: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Additive measures per cell (five filter values plus ``extra`` keys), materialized."""
-    lines = fact.withColumns(
-        {"order_year": F.year("order_date"), "order_month": M.order_month(), "margin_pct": M.line_margin(),
-         "ship_days": M.ship_days()}
-    )
-    cells = lines.groupBy(*CELL_DIMS, *(extra or [])).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"),
-        F.sum("margin_pct").alias("margin_sum"),
-        F.count("margin_pct").alias("margin_n"),
-        F.sum("ship_days").alias("ship_days_sum"),
-        F.count("ship_days").alias("ship_days_n"),
-    )
-    # Bounded by the filter dimensions (and months), not by line volume; it feeds
-    # both the view matching and the per-view sums, so compute it once.
-    return materialize(cells)
+        With ``least``, a row is left out of the views for which its ``_bound`` is below the value given there.
+        """
+        known = least or {}
+        listed = ", ".join(
+            f"named_struct('filter_id', {view}L, 'side', '{side}', 'word', {n // WORD + 1}, 'bit', {1 << n % WORD}L, 'least', {known.get(view, -1.0)!r}D)"
+            for n, (view, side) in enumerate(self.views)
+        )
+        if not listed:
+            return sums.where("false").withColumns({"filter_id": F.lit(0).cast("long"), "side": F.lit(CUR)}).drop(*self.names)
+        reached = "v.least <= _bound AND " if known else ""
+        own = f"filter(array({listed}), v -> {reached}element_at(array({', '.join(self.names)}), v.word) & v.bit != 0)"
+        return sums.withColumn("_view", F.explode(F.expr(own))).withColumns(
+            {"filter_id": F.col("_view.filter_id"), "side": F.col("_view.side")}).drop("_view", *self.names)
 
 
-def per_view(cells: DataFrame, vmap: DataFrame, keys: list[str]) -> DataFrame:
-    """Join aggregated cells to the views containing them, keeping ``keys``."""
-    c = cells.withColumn("cell", _cell())
-    return c.join(vmap, "cell").select("filter_id", "side", *keys, "lines", "sales", "profit", "margin_sum",
-                                       "margin_n", "ship_days_sum", "ship_days_n")
+def view_bits(filter_sets: DataFrame, with_prior: bool = False) -> ViewBits:
+    """Give each saved view a bit, and another one for the same view with all its years one less.
 
+    The views are read to the driver; people save them, so there are few.
+    """
+    rows = filter_sets.select("filter_id", *(c for c, _ in FILTER_DIMENSIONS)).distinct().orderBy("filter_id").collect()
+    sides = [(row, side) for row in rows for side in ((CUR, PRIOR) if with_prior else (CUR,))]
+    allowed = {}
+    for list_col, line_col in FILTER_DIMENSIONS:
+        always, by_value = 0, {}
+        for n, (row, side) in enumerate(sides):
+            if not row[list_col]:
+                always |= 1 << n
+            for value in {v for v in row[list_col] or () if v is not None}:
+                if list_col == "years" and side == PRIOR:
+                    value -= 1
+                by_value[value] = by_value.get(value, 0) | 1 << n
+        allowed[line_col] = list(by_value), [always, *(always | bits for bits in by_value.values())]
+    return ViewBits([(row.filter_id, side) for row, side in sides], allowed)
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
+
+
+#: What the sums within views are grouped by: up to two keys of each panel.
+PANEL_KEYS = {
+    "all": lambda: (_null(), _null()),
+    "month": lambda: (M.order_month(), _null()),
+    "region": lambda: (F.col("region"), _null()),
+    "category": lambda: (F.col("category"), _null()),
+    "segment": lambda: (F.col("segment"), _null()),
+    "region_year": lambda: (F.col("order_year").cast("string"), F.col("region")),
+    "state": lambda: (F.col("state"), _null()),
+    "ship_mode": lambda: (F.col("ship_mode"), _null()),
+    "sub_category": lambda: (F.col("category"), F.col("sub_category")),
+}
+
+
+def _keyed(fact: DataFrame, views: ViewBits, panels: list[str], *columns: str) -> DataFrame:
+    """Lines with their bits, once for each panel with its keys."""
+    lines = views.add_to(fact.withColumn("order_year", F.year("order_date")))
+    keys = [F.struct(F.lit(p).alias("panel"), *(k.alias(n) for k, n in zip(PANEL_KEYS[p](), ("key", "key2")))) for p in panels]
+    return lines.select(F.inline(F.array(*keys)), *views.names, *columns)
+
+
+def sums_in_views(fact: DataFrame, views: ViewBits, panels: list[str]) -> DataFrame:
+    """Sums and counts of the lines of each view by the keys of ``panels``, from one pass over the lines.
+
+    Columns: filter_id, side, panel, key, key2 and the measures.  What isn't used later is never computed.
+    """
+    measured = fact.withColumns({"margin_pct": M.line_margin(), "ship_days": M.ship_days(), "x": F.col("discount") * 100.0 - DISCOUNT_CENTRE})
+    lines = _keyed(measured, views, panels, "sales", "profit", "quantity", "margin_pct", "ship_days", "x")
+    point = F.col("x").isNotNull() & F.col("margin_pct").isNotNull()
+    x, y = F.when(point, F.col("x")), F.when(point, F.col("margin_pct"))
+    added = {
+        "lines": F.count("*"), "sales": F.sum("sales"), "profit": F.sum("profit"), "units": F.sum("quantity"),
+        "margin_sum": F.sum("margin_pct"), "margin_n": F.count("margin_pct"), "ship_days_sum": F.sum("ship_days"), "ship_days_n": F.count("ship_days"),
+        "fit_n": F.count(x), "sx": F.sum(x), "sy": F.sum(y), "sxy": F.sum(x * y), "sxx": F.sum(x * x),
+    }
+    ends = {"x_min": F.min(x), "x_max": F.max(x)}
+    sums = lines.groupBy("panel", "key", "key2", *views.names).agg(*(c.alias(n) for n, c in (added | ends).items()))
+    return views.per_view(sums).groupBy("filter_id", "side", "panel", "key", "key2").agg(
+        *(F.sum(n).alias(n) for n in added), F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"))
 
-def distinct_orders_per_view(fact: DataFrame, vmap: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct non-null order ids per (filter_id, side, *extra) without repeating lines
-    per view: orders are grouped by the set of cells they touch (their signature)."""
-    extra = extra or []
-    lines = fact.where(F.col("order_id").isNotNull()).withColumns(
-        {"order_year": F.year("order_date"), "order_month": M.order_month()}
-    )
-    sigs = (
-        lines.groupBy(*extra, "order_id")
-        .agg(F.array_sort(F.collect_set(_cell())).alias("sig"))
-        .groupBy(*extra, "sig")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
-    sig_cells = sigs.select(*extra, "sig", "orders", F.explode("sig").alias("cell"))
-    in_view = sig_cells.join(vmap, "cell").select("filter_id", "side", *extra, "sig", "orders").distinct()
-    return in_view.groupBy("filter_id", "side", *extra).agg(F.sum("orders").alias("orders"))
 
+def orders_in_views(fact: DataFrame, views: ViewBits, panels: list[str]) -> DataFrame:
+    """Distinct non-null orders of each view by the keys of ``panels``: filter_id, side, panel, key and orders."""
+    lines = _keyed(fact.where("order_id is not null"), views, panels, "order_id")
+    orders = lines.groupBy("panel", "key", "order_id").agg(*(F.bit_or(n).alias(n) for n in views.names))
+    counts = orders.groupBy("panel", "key", *views.names).agg(F.count("*").alias("orders"))
+    return views.per_view(counts).groupBy("filter_id", "side", "panel", "key").agg(F.sum("orders").alias("orders"))
 
-# ---------------------------------------------------------------- panels for every view
+
+def with_orders(sums: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sums of a panel with the number of distinct orders beside them."""
+    own = orders.select(*(F.col(c).alias(f"_{c}") for c in ("filter_id", "side", "panel", "key")), "orders")
+    same = (F.col("filter_id") == F.col("_filter_id")) & (F.col("side") == F.col("_side")) & (F.col("panel") == F.col("_panel"))
+    joined = sums.join(own, same & F.col("key").eqNullSafe(F.col("_key")), "left")
+    return joined.withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint")).drop("_filter_id", "_side", "_panel", "_key")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+def mean_margin() -> Column:
+    return F.try_divide(F.col("margin_sum"), F.col("margin_n").cast("double"))
+
+
+# ---------------------------------------------------------------- panels for every view
 
 
 def slice_region_revenue(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """Revenue, mean margin and tier per (view, region) with at least one line."""
-    cells = line_cells(fact)
-    vmap = view_cells(views_with_sides(filter_sets), cells)
-    grouped = per_view(cells, vmap, ["region"]).groupBy("filter_id", "region").agg(
-        F.sum("sales").alias("revenue"),
-        F.try_divide(F.sum("margin_sum"), F.sum("margin_n").cast("double")).alias("avg_margin_pct"),
-    )
-    return grouped.withColumn("tier", M.mean_margin_tier("avg_margin_pct"))
+    return region_revenue(sums_in_views(fact, view_bits(filter_sets), ["region"]))
+
+
+def region_revenue(sums: DataFrame) -> DataFrame:
+    regions = sums.where("panel = 'region' and side = 'cur'")
+    regions = regions.select("filter_id", F.col("key").alias("region"), F.col("sales").alias("revenue"), mean_margin().alias("avg_margin_pct"))
+    return regions.withColumn("tier", M.mean_margin_tier("avg_margin_pct"))
 
 
 def slice_monthly_trend(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """Revenue, profit, distinct orders and ratio margin per (view, month)."""
-    cells = line_cells(fact, ["order_month"])
-    vmap = view_cells(views_with_sides(filter_sets), cells)
-    money = per_view(cells, vmap, ["order_month"]).groupBy("filter_id", "order_month").agg(
-        F.sum("sales").alias("revenue"), F.sum("profit").alias("profit")
-    )
-    orders = distinct_orders_per_view(fact, vmap, ["order_month"]).drop("side")
-    joined = null_safe_join(money, orders, ["filter_id", "order_month"])
-    return joined.select(
+    views = view_bits(filter_sets)
+    return monthly_trend(with_orders(sums_in_views(fact, views, ["month"]), orders_in_views(fact, views, ["month"])))
+
+
+def monthly_trend(sums: DataFrame) -> DataFrame:
+    return sums.where("panel = 'month' and side = 'cur'").select(
         "filter_id",
-        "order_month",
-        "revenue",
+        F.col("key").alias("order_month"),
+        F.col("sales").alias("revenue"),
         "profit",
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        M.ratio_pct("profit", "revenue").alias("margin_pct"),
+        "orders",
+        M.ratio_pct("profit", "sales").alias("margin_pct"),
     )
 
 
 def slice_overview(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """Per saved view: all lines and customers, lines and months in the view, emptiness."""
-    cells = line_cells(fact, ["order_month"])
-    vmap = view_cells(views_with_sides(filter_sets), cells)
-    in_view = per_view(cells, vmap, ["order_month"]).groupBy("filter_id").agg(
-        F.sum("lines").alias("slice_lines"), F.countDistinct("order_month").alias("slice_months")
-    )
+    return overview(sums_in_views(fact, view_bits(filter_sets), ["month"]), fact, filter_sets)
+
+
+def overview(sums: DataFrame, fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    months = sums.where("panel = 'month' and side = 'cur'")
+    in_view = months.groupBy("filter_id").agg(F.sum("lines").alias("slice_lines"), F.count("key").alias("slice_months"))
     totals = fact.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("customer_id").alias("c"))
     out = filter_sets.select("filter_id").join(in_view, "filter_id", "left")
     slice_lines = F.coalesce("slice_lines", F.lit(0)).cast("bigint")
@@ -253,25 +257,19 @@ def slice_overview(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
 def kpi_deltas(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """Five KPIs of every saved view against the same view one year earlier.
 
-    Both sides are computed in one pass over the cells: the prior side is just a
-    second set of views with shifted years, so overlapping slices count on both.
+    Both come from the same pass over the lines; a line may count on both sides.
     """
-    cells = line_cells(fact)
-    vmap = view_cells(views_with_sides(filter_sets, with_prior=True), cells)
-    sums = per_view(cells, vmap, []).groupBy("filter_id", "side").agg(
-        F.sum("sales").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.sum("ship_days_sum").alias("sd_sum"),
-        F.sum("ship_days_n").alias("sd_n"),
-    )
-    orders = distinct_orders_per_view(fact, vmap)
-    sides = sums.join(orders, ["filter_id", "side"], "full")
+    views = view_bits(filter_sets, with_prior=True)
+    return kpis(with_orders(sums_in_views(fact, views, ["all"]), orders_in_views(fact, views, ["all"])), filter_sets)
+
 
+def kpis(sums: DataFrame, filter_sets: DataFrame) -> DataFrame:
     def side(name: str, col: str) -> Column:
         return F.max(F.when(F.col("side") == name, F.col(col)))
 
-    wide = sides.groupBy("filter_id").agg(
-        *[side(s, c).alias(f"{s}_{c}") for s in (CUR, PRIOR) for c in ("revenue", "profit", "orders", "sd_sum", "sd_n")]
+    columns = {"revenue": "sales", "profit": "profit", "orders": "orders", "sd_sum": "ship_days_sum", "sd_n": "ship_days_n"}
+    wide = sums.where("panel = 'all'").groupBy("filter_id").agg(
+        *[side(s, c).alias(f"{s}_{name}") for s in (CUR, PRIOR) for name, c in columns.items()]
     )
     base = filter_sets.select("filter_id").join(wide, "filter_id", "left")
     cur_rev = F.coalesce("cur_revenue", F.lit(0.0))
@@ -304,17 +302,41 @@ def kpi_deltas(fact: DataFrame, filter_sets: DataFrame) -> DataFrame:
     )
 
 
+def reachable(revenue: float) -> float:
+    """A little less, as sums vary by rounding and what ties to four decimals may come first by name."""
+    return revenue - 1e-3 - 1e-9 * abs(revenue)
+
+
 def slice_top_customers(fact: DataFrame, filter_sets: DataFrame, k: int = 10) -> DataFrame:
     """The customers with the highest revenue within every saved view, by name and segment.
 
     Revenues that agree to four decimals tie and go by name, then segment.
+
+    No customer has more revenue in a view than from all positive lines together.  The customers with the
+    highest such bounds come first: the ``k``-th best of them in a view sets a revenue that others
+    must be able to reach.  Only customers whose bound reaches it are looked at for that view.
     """
-    cells = line_cells(fact.where("customer_name is not null"), ["customer_name"])
-    vmap = view_cells(views_with_sides(filter_sets), cells)
-    totals = per_view(cells, vmap, ["customer_name", "segment"]).groupBy("filter_id", "customer_name", "segment").agg(F.sum("sales").alias("revenue"))
+    views = view_bits(filter_sets)
+    customer = ["customer_name", "segment"]
+    lines = fact.where("customer_name is not null")
+    bounds = lines.groupBy(*customer).agg(M.exact_sum(F.greatest("sales", F.lit(0.0))).alias("_bound")).where("_bound is not null")
+
+    def in_views(chosen: DataFrame, least: dict[int, float]) -> DataFrame:
+        own = chosen.select(F.col("customer_name").alias("_name"), F.col("segment").alias("_segment"), "_bound")
+        same = (F.col("customer_name") == F.col("_name")) & F.col("segment").eqNullSafe(F.col("_segment"))
+        sums = views.add_to(lines.withColumn("order_year", F.year("order_date"))).join(own, same)
+        sums = sums.groupBy(*customer, "_bound", *views.names).agg(F.sum("sales").alias("sales"))
+        return views.per_view(sums, least).groupBy("filter_id", *customer).agg(F.sum("sales").alias("revenue")).where("revenue is not null")
+
     order = Window.partitionBy("filter_id").orderBy(F.desc(F.round("revenue", 4)), "customer_name", F.asc_nulls_last("segment"))
-    best = totals.where("revenue is not null").withColumn("place", F.row_number().over(order))
-    return best.where(F.col("place") <= k).drop("place")
+
+    def best(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+
+    first = in_views(bounds.orderBy(F.desc("_bound"), *customer).limit(FIRST_CUSTOMERS), {})
+    least = {r.filter_id: reachable(r.revenue) for r in best(first).where(F.col("place") == k).collect()}
+    lowest = min(least.values()) if len(least) == len(views.views) and least else -1.0
+    return best(in_views(bounds.where(F.col("_bound") >= lowest), least)).drop("place")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import changes
-from orderlens.session import stored
-from orderlens.sources import tables
+from orderlens.sources import tables, versions
 
 
 def order_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the change feed into the order lines and store the merged table."""
-    return stored(changes.merge_changes(tables.order_lines(spark, base_dir), tables.line_changes(spark, base_dir)), "order_lines_merged")
+    """Merge the change feed into the order lines; the merged table replaces that of an earlier run."""
+    merged = changes.merge_changes(tables.order_lines(spark, base_dir), tables.line_changes(spark, base_dir))
+    return versions.replace_table(merged, versions.address_of(spark, base_dir, "merged_order_lines"))
 
 
 def monthly_trend_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from orderlens import session
 from orderlens.operators import changes, enrich, lines, quality, reports
 from orderlens.plans.ingest import extract
 from orderlens.schema import LINE_COLUMNS
-from orderlens.session import new_run_dir
-from orderlens.sources import fact_store, tables
+from orderlens.sources import fact_store, tables, versions
 
 # Reports written by the job: name -> (builder, sort columns, bounded by calendar/dimensions).
 REPORTS = {
@@ -39,16 +38,16 @@ class EtlResult:
     paths: dict[str, str] = field(default_factory=dict)
 
 
-def run_sales_etl(spark: SparkSession, export: DataFrame, output_dir: str) -> EtlResult:
-    """Run the batch job over export lines, writing every output under ``output_dir``.
+def run_sales_etl(spark: SparkSession, export: DataFrame, address: str) -> EtlResult:
+    """Run the batch job over export lines and replace all outputs at ``address`` at once.
 
-    Every output is replaced on a rerun.  Returns the stored fact, the validation
-    issues record and the rejected files.
+    Returns the stored fact, the validation issues record, the rejected files and where each output is.
     """
-    paths = {name: os.path.join(output_dir, name) for name in ["fact_sales", "rejected_files", "exec_summary", *REPORTS]}
+    version = versions.new_version(spark, address)
+    paths = {name: os.path.join(version, name) for name in ["fact_sales", "rejected_files", "exec_summary", *REPORTS]}
 
     accepted, rejected = extract(export)
-    rejected.write.mode("overwrite").parquet(paths["rejected_files"])
+    rejected.write.parquet(paths["rejected_files"])
     accepted = accepted.select("file_name", *LINE_COLUMNS)
     issues = quality.validation_summary(accepted)
 
@@ -58,6 +57,7 @@ def run_sales_etl(spark: SparkSession, export: DataFrame, output_dir: str) -> Et
 
     write_reports(stored, paths)
     fact_store.write_summary(reports.exec_summary(stored), paths["exec_summary"])
+    versions.publish(spark, version)
     issues = spark.createDataFrame(issues.collect(), issues.schema)
     return EtlResult(fact=stored, issues=issues, rejected=rejected, paths=paths)
 
@@ -74,18 +74,18 @@ def _fact_with_file(lines: DataFrame) -> DataFrame:
 
 
 def sales_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole ETL job into the shared folder and return the stored fact rows."""
-    result = run_sales_etl(spark, tables.export_lines(spark, base_dir), new_run_dir(spark, "sales_etl"))
+    """Run the whole ETL job, replacing the outputs of an earlier run, and return the stored fact rows."""
+    result = run_sales_etl(spark, tables.export_lines(spark, base_dir), versions.address_of(spark, base_dir, "sales_etl"))
     return result.fact.select("row_id", "order_id", "file_name", "is_anomaly", "order_month", "margin_pct")
 
 
-def refresh_fact(spark: SparkSession, order_lines: DataFrame, export: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+def refresh_fact(spark: SparkSession, order_lines: DataFrame, export: DataFrame, feed: DataFrame, address: str) -> DataFrame:
     """Bring the stored fact up to date with new export files and corrections.
 
     The lines of accepted files are added and the latest change of each row replaces or removes
     its lines.  The result depends on the inputs alone, so a second run adds nothing twice.  The
-    fact (by order year), the four reports, the summary and the rejected files are written under
-    ``output_dir``; returns the fact, whose ``source`` says where a line's values come from.
+    fact (by order year), the four reports, the summary and the rejected files at ``address`` are replaced
+    at once; returns the fact, whose ``source`` says where a line's values come from.
     """
     accepted, rejected = extract(export)
     latest = changes.latest_changes(feed)
@@ -94,17 +94,19 @@ def refresh_fact(spark: SparkSession, order_lines: DataFrame, export: DataFrame,
     entering = latest.where(F.col("op") == changes.UPSERT).select(*LINE_COLUMNS, F.lit("change").alias("source"))
     current = known.join(latest.select("row_id"), "row_id", "left_anti").unionByName(entering)
     cleaned = session.stored(lines.fact_lines(current.select(*LINE_COLUMNS, "source")), "refreshed_lines")
-    paths = {name: os.path.join(output_dir, name) for name in ["fact_sales", "rejected_files", "summary", *REPORTS]}
-    rejected.write.mode("overwrite").parquet(paths["rejected_files"])
+    version = versions.new_version(spark, address)
+    paths = {name: os.path.join(version, name) for name in ["fact_sales", "rejected_files", "summary", *REPORTS]}
+    rejected.write.parquet(paths["rejected_files"])
     fact_store.write_fact(enrich.fact_sales(cleaned), paths["fact_sales"])
     fact = fact_store.read_fact(spark, paths["fact_sales"], [*enrich.FACT_COLUMNS, "source"])
     write_reports(fact, paths)
     fact_store.write_summary(reports.summary_totals(fact), paths["summary"])
+    versions.publish(spark, version)
     return fact
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the fact of the order lines with the export files and the change feed beside them."""
     tables_of = (tables.order_lines, tables.export_lines, tables.line_changes)
-    fact = refresh_fact(spark, *(read(spark, base_dir) for read in tables_of), new_run_dir(spark, "nightly_refresh"))
+    fact = refresh_fact(spark, *(read(spark, base_dir) for read in tables_of), versions.address_of(spark, base_dir, "nightly_refresh"))
     return fact.select("row_id", "order_id", "source", "order_month", "sales", "profit", "margin_pct", "is_anomaly", "is_high_value_order", "profit_tier")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schema import LINE_COLUMNS
 from orderlens.session import stored
-from orderlens.sources import csv_export, tables
+from orderlens.sources import csv_export, tables, versions
+
+RAW_TABLE = "raw_order_lines"
 
 
 def csv_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,11 +28,11 @@ def export_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_export.rejected_files(csv_export.parsed_lines(tables.export_lines(spark, base_dir)))
 
 
-def raw_table(export: DataFrame) -> DataFrame:
-    """Store the typed raw table of the accepted files, text untouched."""
-    return stored(extract(export, trim_text=False)[0].select(*LINE_COLUMNS), "raw_order_lines")
+def raw_table(export: DataFrame, address: str) -> DataFrame:
+    """Replace the typed raw table at ``address`` by the lines of the accepted files, text untouched."""
+    return versions.replace_table(extract(export, trim_text=False)[0].select(*LINE_COLUMNS), address)
 
 
 def raw_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the export files into the raw order-line table in the shared folder."""
-    return raw_table(tables.export_lines(spark, base_dir))
+    """Load the export files into the raw order-line table, replacing what an earlier run loaded."""
+    return raw_table(tables.export_lines(spark, base_dir), versions.address_of(spark, base_dir, RAW_TABLE))

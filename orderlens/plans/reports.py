@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import enrich, forecast, insights, lines, quality, reports
-from orderlens.session import new_run_dir, stored
-from orderlens.sources import fact_store, tables
+from orderlens.sources import fact_store, tables, versions
+
+FACT, SUMMARY = "fact_sales", "exec_summary"
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,18 +19,19 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.order_lines(spark, base_dir)
 
 
-def report_table(report: DataFrame, name: str, order_by: list[str]) -> DataFrame:
-    """Store a report as a sorted table; returns its rows in that order."""
+def report_table(report: DataFrame, base_dir: str, name: str, order_by: list[str]) -> DataFrame:
+    """Replace a stored report by a sorted table; returns its rows in that order."""
     order = [F.asc_nulls_last(c) for c in order_by]
-    return stored(report.orderBy(*order), name).orderBy(*order)
+    return versions.replace_table(report.orderBy(*order), versions.address_of(report.sparkSession, base_dir, name)).orderBy(*order)
 
 
 # ---------------------------------------------------------------- ETL fact and checks
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched sales fact over all order lines, stored by order year."""
-    return stored(enrich.fact_sales(_fact(spark, base_dir)), "fact_sales", partition_by=fact_store.FACT_PARTITION)
+    """The enriched sales fact over all order lines, stored by order year; it replaces the one of an earlier run."""
+    fact = enrich.fact_sales(_fact(spark, base_dir))
+    return versions.replace_table(fact, versions.address_of(spark, base_dir, FACT), partition_by=fact_store.FACT_PARTITION)
 
 
 def clean_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,22 +92,22 @@ def flagged_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly report with month-over-month growth."""
-    return report_table(reports.monthly_trend(_fact(spark, base_dir)), "monthly_trend", ["order_month"])
+    return report_table(reports.monthly_trend(_fact(spark, base_dir)), base_dir, "monthly_trend", ["order_month"])
 
 
 def regional_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-by-year report with year-over-year growth."""
-    return report_table(reports.regional_performance(_fact(spark, base_dir)), "regional_performance", ["region", "year"])
+    return report_table(reports.regional_performance(_fact(spark, base_dir)), base_dir, "regional_performance", ["region", "year"])
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product report ranked within category."""
-    return report_table(reports.product_performance(_fact(spark, base_dir)), "product_performance", ["category", "sub_category", "product_name"])
+    return report_table(reports.product_performance(_fact(spark, base_dir)), base_dir, "product_performance", ["category", "sub_category", "product_name"])
 
 
 def segment_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment-by-year report with order value and repeat-customer rate."""
-    return report_table(reports.segment_performance(_fact(spark, base_dir)), "segment_performance", ["segment", "year"])
+    return report_table(reports.segment_performance(_fact(spark, base_dir)), base_dir, "segment_performance", ["segment", "year"])
 
 
 def summary_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,14 +273,31 @@ RELOAD_COLUMNS = [
 ]
 
 
+def stored_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All columns of the fact that :func:`fact_sales` stored for these order lines.
+
+    Raises ``FileNotFoundError`` when none is stored.
+    """
+    return fact_store.read_fact(spark, versions.current(spark, versions.address_of(spark, base_dir, FACT)), enrich.FACT_COLUMNS)
+
+
+def store_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the executive summary of the stored fact as a JSON document; returns what the document holds."""
+    version = versions.new_version(spark, versions.address_of(spark, base_dir, SUMMARY))
+    fact_store.write_summary(reports.exec_summary(stored_fact(spark, base_dir)), version)
+    versions.publish(spark, version)
+    return fact_store.read_summary(spark, version)
+
+
+def stored_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document that :func:`store_summary` wrote; raises ``FileNotFoundError`` when there is none."""
+    return fact_store.read_summary(spark, versions.current(spark, versions.address_of(spark, base_dir, SUMMARY)))
+
+
 def fact_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the fact and summary of the order lines, then read both back as the
-    dashboard does; reading fails when the stored fact is missing."""
-    root = new_run_dir(spark, "fact_store")
-    fact_path, summary_path = os.path.join(root, "fact_sales"), os.path.join(root, "exec_summary")
-    fact = enrich.fact_sales(_fact(spark, base_dir))
-    fact_store.write_fact(fact, fact_path)
-    stored = fact_store.read_fact(spark, fact_path, enrich.FACT_COLUMNS)
-    fact_store.write_summary(reports.exec_summary(stored), summary_path)
-    fact_store.read_summary(spark, summary_path)
-    return stored.select(*RELOAD_COLUMNS)
+    """Read back the stored fact and summary, as the dashboard does when it starts.
+
+    Raises ``FileNotFoundError`` unless :func:`fact_sales` and :func:`store_summary` ran before.
+    """
+    stored_summary(spark, base_dir)
+    return stored_fact(spark, base_dir).select(*RELOAD_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import lines, marts
-from orderlens.plans.ingest import raw_table
+from orderlens.plans.ingest import raw_table_load
 from orderlens.sources import tables
 
 
@@ -145,8 +145,7 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 def sql_models_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the export files into a raw table, publish the eleven views over it and
     report each view's row count."""
-    raw = raw_table(tables.export_lines(spark, base_dir))
-    publish_views(raw)
+    publish_views(raw_table_load(spark, base_dir))
     return view_row_counts(spark, VIEW_NAMES)
 
 

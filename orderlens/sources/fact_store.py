@@ -1,8 +1,10 @@
-"""Storing the sales fact and the executive summary, and reading them back."""
+"""Storing the sales fact, the reports and the executive summary, and reading them back.
 
-from __future__ import annotations
+Every function writes to a folder that doesn't exist yet, such as one of a new version (see
+``versions``); nothing is written over.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +12,13 @@ from pyspark.sql import functions as F
 FACT_PARTITION = "order_year"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-
-
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact as Parquet partitioned by order year, replacing any earlier copy.
-
-    Readers that filter on the year then prune whole partitions.
-    """
-    fact.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(path)
+    """Write the fact as Parquet partitioned by order year, so that readers of some years skip the others."""
+    fact.write.partitionBy(FACT_PARTITION).parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored fact back with its columns in their original order.
-
-    Raises ``FileNotFoundError`` when no complete fact is stored at ``path``.
-    """
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"no stored sales fact at {path}; run the ETL job first")
+    """Read a stored fact back with ``columns`` in their order, or all of them."""
     df = spark.read.parquet(path)
     df = df.withColumn(FACT_PARTITION, F.col(FACT_PARTITION).cast("int"))
     return df.select(*columns) if columns else df
@@ -39,13 +26,11 @@ def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 def write_summary(summary: DataFrame, path: str) -> None:
     """Write the one-row summary document as JSON, keeping null fields."""
-    summary.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    summary.coalesce(1).write.option("ignoreNullFields", "false").json(path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Read the summary document back; raises ``FileNotFoundError`` when missing."""
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"no stored summary at {path}")
+    """Read the summary document back."""
     return spark.read.json(path)
 
 
@@ -54,4 +39,4 @@ def write_report(report: DataFrame, path: str, order_by: list[str], single_file:
     out = report.orderBy(*[F.asc_nulls_last(c) for c in order_by])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    out.write.option("header", "true").option("escape", '"').csv(path)

@@ -10,7 +10,7 @@ import pytest
 from orderlens.operators import changes, forecast, insights, panels, ranking, reports
 from orderlens.plans import etl_job
 from orderlens.schema import LINE_COLUMNS, LINE_SCHEMA
-from orderlens.sources import fact_store
+from orderlens.sources import fact_store, versions
 
 DEFAULT = {
     "row_id": 1, "order_id": "o1", "order_date": dt.date(2023, 3, 5), "ship_date": dt.date(2023, 3, 7), "ship_mode": "Ground",
@@ -96,5 +96,15 @@ def test_nightly_refresh(lines, spark, tmp_path):
         fact = etl_job.refresh_fact(spark, stored, export, change.unionByName(change), str(tmp_path))
         found = sorted((r.row_id, r.source, r.order_id, r.sales) for r in fact.collect())
         assert found == [(1, "change", "o1", 10.0), (3, "stored", "o3", 100.0), (90, "file", "o9", 900.0)]
-    assert {r.file_name for r in spark.read.parquet(f"{tmp_path}/rejected_files").collect()} == {"bad", "blank"}
-    assert json.loads(fact_store.read_summary(spark, f"{tmp_path}/summary").toJSON().first())["total_revenue"] == 1010.0
+    outputs = versions.current(spark, str(tmp_path))
+    assert {r.file_name for r in spark.read.parquet(f"{outputs}/rejected_files").collect()} == {"bad", "blank"}
+    assert json.loads(fact_store.read_summary(spark, f"{outputs}/summary").toJSON().first())["total_revenue"] == 1010.0
+
+
+@pytest.mark.parametrize("discount", [0.0, 0.15, 0.3, 0.7])
+def test_no_line_where_all_discounts_are_equal(spark, discount):
+    rows = [("c", 10.0 + n, float(n % 7), discount) for n in range(1000)]
+    fact = spark.createDataFrame(rows, "category string, sales double, profit double, discount double").repartition(7)
+    for fit in (insights.discount_margin_fit(fact), insights.discount_margin_fit_by_category(fact)):
+        assert [(r.slope, r.intercept, r.n_points) for r in fit.collect()] == [(None, None, 1000)]
+    assert insights.discount_margin_line(fact).count() == 0

@@ -7,9 +7,11 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.plans import etl_job, reports, sql_models
-from orderlens.sources import fact_store, tables
+from orderlens.plans import etl_job, ingest, reports, sql_models
+from orderlens.schema import LINE_FIELDS
+from orderlens.sources import fact_store, tables, versions
 
 
 def test_etl_job_writes_all_outputs(spark, sf001):
@@ -17,20 +19,71 @@ def test_etl_job_writes_all_outputs(spark, sf001):
     result = etl_job.run_sales_etl(spark, tables.export_lines(spark, sf001), out)
     for name in ["fact_sales", "monthly_trend", "regional_performance", "product_performance",
                  "segment_performance", "exec_summary", "rejected_files"]:
-        assert os.path.exists(os.path.join(out, name, "_SUCCESS")), name
-    assert any(p.startswith("order_year=") for p in os.listdir(os.path.join(out, "fact_sales")))
+        assert os.path.exists(os.path.join(result.paths[name], "_SUCCESS")), name
+    assert any(p.startswith("order_year=") for p in os.listdir(result.paths["fact_sales"]))
     n = result.fact.count()
     issues = result.issues.collect()[0]
     assert issues.total_rows == n
     again = etl_job.run_sales_etl(spark, tables.export_lines(spark, sf001), out)
     assert again.fact.count() == n
-    summary = fact_store.read_summary(spark, os.path.join(out, "exec_summary")).collect()[0]
+    assert versions.versions(spark, out) == [os.path.dirname(r.paths["fact_sales"]) for r in (result, again)]
+    assert result.fact.count() == n  # who reads the first run's outputs isn't disturbed
+    summary = fact_store.read_summary(spark, os.path.join(versions.current(spark, out), "exec_summary")).collect()[0]
     assert summary.total_orders > 0 and len(summary.revenue_by_month) > 0
 
 
-def test_read_fact_fails_when_missing(spark):
+def test_etl_reports_hold_what_the_fact_gives(spark, sf001):
+    result = etl_job.run_sales_etl(spark, tables.export_lines(spark, sf001), tempfile.mkdtemp(prefix="orderlens-etl-"))
+    for name, (build, order_by, _) in etl_job.REPORTS.items():
+        expected = build(result.fact)
+        files = spark.read.schema(expected.schema).option("header", "true").option("escape", '"').csv(result.paths[name])
+        key = lambda r: tuple((r[c] is None, str(r[c])) for c in (*order_by, expected.columns[1]))
+        rows = zip(sorted(files.collect(), key=key), sorted(expected.collect(), key=key), strict=True)
+        assert all(a == pytest.approx(b, nan_ok=True) if isinstance(b, float) else a == b for x, y in rows for a, b in zip(x, y))
+
+
+def small_source(spark, rows):
+    """A folder with order lines of the given row ids and sales."""
+    folder = tempfile.mkdtemp(prefix="orderlens-source-")
+    lines = spark.createDataFrame(rows, "row_id long, sales double")
+    columns = [F.col(c) if c in lines.columns else F.lit(None).cast(t).alias(c) for _, c, t in LINE_FIELDS]
+    lines.select(*columns).write.mode("append").parquet(tables.table_path(folder, "order_lines"))
+    return folder
+
+
+def test_stored_fact_is_replaced_by_a_rerun(spark):
+    one, other = small_source(spark, [(1, 5.0), (2, None)]), small_source(spark, [(7, 1.0)])
+    with pytest.raises(FileNotFoundError):
+        reports.fact_reload(spark, one)
+    first = reports.fact_sales(spark, one)
     with pytest.raises(FileNotFoundError):
-        fact_store.read_fact(spark, tempfile.mkdtemp(prefix="orderlens-missing-") + "/nothing")
+        reports.fact_reload(spark, one)  # there is no summary yet
+    assert reports.store_summary(spark, one).first().total_revenue == 5.0
+    reports.fact_sales(spark, other)
+    assert sorted(r.row_id for r in reports.fact_reload(spark, one).collect()) == [1, 2]
+
+    spark.createDataFrame([(3, 9.0)], "row_id long, sales double").write.mode("append").parquet(tables.table_path(one, "order_lines"))
+    assert reports.stored_fact(spark, one).count() == 2  # until the job runs again
+    reports.fact_sales(spark, one)
+    assert sorted(r.row_id for r in reports.fact_reload(spark, one).collect()) == [1, 2, 3]
+    assert sorted(r.row_id for r in first.collect()) == [1, 2]
+    assert [r.row_id for r in reports.stored_fact(spark, other).collect()] == [7]
+
+
+def test_a_run_that_fails_halfway_changes_nothing(spark):
+    address = tempfile.mkdtemp(prefix="orderlens-versions-")
+    versions.replace_table(spark.range(3), address)
+    unfinished = versions.new_version(spark, address)
+    spark.range(9).write.parquet(unfinished)
+    assert spark.read.parquet(versions.current(spark, address)).count() == 3
+    versions.replace_table(spark.range(4), address)
+    assert spark.read.parquet(versions.current(spark, address)).count() == 4
+
+
+def test_raw_table_is_replaced_by_a_rerun(spark, sf001):
+    first, again = ingest.raw_table_load(spark, sf001), ingest.raw_table_load(spark, sf001)
+    stored = spark.read.parquet(versions.current(spark, versions.address_of(spark, sf001, ingest.RAW_TABLE)))
+    assert first.count() == again.count() == stored.count()
 
 
 def test_sql_models_publish_views(spark, sf001):
