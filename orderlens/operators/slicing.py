@@ -190,12 +190,16 @@ def orders_in_views(fact: DataFrame, views: ViewBits, panels: list[str]) -> Data
     return views.per_view(counts).groupBy("filter_id", "side", "panel", "key").agg(F.sum("orders").alias("orders"))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def with_orders(sums: DataFrame, orders: DataFrame) -> DataFrame:
     """Sums of a panel with the number of distinct orders beside them."""
-    own = orders.select(*(F.col(c).alias(f"_{c}") for c in ("filter_id", "side", "panel", "key")), "orders")
-    same = (F.col("filter_id") == F.col("_filter_id")) & (F.col("side") == F.col("_side")) & (F.col("panel") == F.col("_panel"))
-    joined = sums.join(own, same & F.col("key").eqNullSafe(F.col("_key")), "left")
-    return joined.withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint")).drop("_filter_id", "_side", "_panel", "_key")
+    joined = null_safe_join(sums, orders, ["filter_id", "side", "panel", "key"])
+    return joined.withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
 
 
 def mean_margin() -> Column:
