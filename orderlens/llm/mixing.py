@@ -164,8 +164,8 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
     repeatable order.  Where a document is too long for what is missing, shorter ones after it are
     read instead, and the last gap is closed by the few documents that fit it best.
 
-    Returns for every row of ``docs``: ``doc_id``, ``text_hash``, ``size`` (words, 0 for a null
-    text), ``source_size``, ``target``, ``taken`` (words read, repeats counted) and ``times`` (one
+    Returns for every row of ``docs``: ``doc_id``, ``size`` (words, 0 for a null text),
+    ``source_size``, ``target``, ``taken`` (words read, repeats counted), ``text_hash`` and ``times`` (one
     for each reading, 0 to 1), sorted by the first of them, unread documents last.  A document
     without words is not read.  Rows without ``doc_id`` take part like others.
     """
@@ -184,7 +184,7 @@ def mix(docs: DataFrame, curriculum: Sequence[Sequence[float]] = CURRICULUM, mos
     taken = (F.col("size") * F.size("starts")).alias("taken")
     times = F.transform("starts", lambda start: due_time(start, F.col("target"), F.col("phases"))).alias("times")
     closed = with_last_documents(with_more_documents(read, most_passes), most_passes)
-    decided = closed.select("doc_id", "text_hash", "size", "source_size", "target", taken, times)
+    decided = closed.select("doc_id", "size", "source_size", "target", taken, "text_hash", times)
     return decided.orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id")
 
 

@@ -123,6 +123,19 @@ def card(found: Column, key: str) -> Column:
     return let(only_digits(found), permute)
 
 
+def ssn(found: Column, key: str) -> Column:
+    """Another valid number: its parts are never 000, 00 or 0000, and the first is neither 666 nor above 899."""
+    area, group, serial = (F.substring(found, at, size).cast("long") for at, size in ((1, 3), (5, 2), (8, 4)))
+    low = (group - 1) * 9999 + serial - 1
+    pair = permuted(area - F.when(area > 666, 2).otherwise(1), low, F.lit(898), F.lit(99 * 9999), key)
+
+    def written(p: Column) -> Column:
+        parts = (p["a"] + F.when(p["a"] >= 665, 2).otherwise(1), 3), (F.floor(p["b"] / 9999) + 1, 2), (p["b"] % 9999 + 1, 4)
+        return F.concat_ws("-", *(F.lpad(part.cast("string"), size, "0") for part, size in parts))
+
+    return let(pair, written)
+
+
 def phone(found: Column, key: str) -> Column:
     """The last ten digits change, or all but the first of a shorter number; what is before them names the country."""
 
@@ -175,7 +188,7 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), F.concat(F.lit("user-"), F.substring(digest(F.lower(found)), 1, 16), F.lit("@example.invalid")))
         .when(is_kind("ip"), ip(found, key))
         .when(is_kind("date"), date(found, key))
-        .when(is_kind("ssn"), let(permuted_digits(only_digits(found), key), lambda d: with_digits(found, d)))
+        .when(is_kind("ssn"), ssn(found, key))
         .when(is_kind("phone"), phone(found, key))
         .when(is_kind("card"), card(found, key))
         .otherwise(token)

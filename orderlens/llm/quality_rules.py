@@ -29,7 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
 #: Common words of a language's reference.
 COMMON_WORDS = 50
-#: Different words of a language that a task counts before it hands on their counts and starts afresh.
+#: Different words, over all languages, that a task counts before it hands on their counts and starts afresh.
 COUNTED_WORDS = 500_000
 #: Texts below this number of words are not compared with references.
 COMPARED_WORDS = 40
@@ -66,6 +66,7 @@ def learn_references(docs: DataFrame) -> References:
         words: dict[str, Counter] = defaultdict(Counter)
         classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES))
         total: Counter = Counter()
+        size = 0
         schema = pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.float64(), "class": pa.int32()})
         word_rows = lambda lang: [(lang, word, float(n), None) for word, n in words.pop(lang).items()]
         for batch in batches:
@@ -75,10 +76,14 @@ def learn_references(docs: DataFrame) -> References:
                     continue
                 classes[lang] += class_counts(raw)
                 own = raw.lower().split()
+                size -= len(words[lang])
                 words[lang].update(own)
+                size += len(words[lang])
                 total[lang] += len(own)
-                if len(words[lang]) > COUNTED_WORDS:
-                    yield as_batch(word_rows(lang), schema)
+                if size > COUNTED_WORDS:
+                    for counted in list(words):
+                        yield as_batch(word_rows(counted), schema)
+                    size = 0
         rows = [(lang, None, n, kind) for lang, own in classes.items() for kind, n in enumerate(own.tolist())]
         rows += [(lang, None, float(n), None) for lang, n in total.items()]
         yield as_batch(rows, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from orderlens.llm import (
     url_filter,
     vector_search,
 )
+from orderlens.session import shared_dir
+from orderlens.sources import versions
 from orderlens.sources.tables import table_path
 
 #: Hosts and paths that pages are taken from or not; the longest that fits decides.
@@ -103,15 +106,20 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_filter.judge(pages, url_filter.rule_table(spark, URL_RULES))
 
 
-def pseudonym_key() -> str:
-    """The secret that pseudonyms depend on; set it in ``PSEUDONYM_KEY`` outside of trials."""
-    return os.environ.get("PSEUDONYM_KEY", "for trials only")
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that pseudonyms depend on: ``PSEUDONYM_KEY`` or, where that is unset, a random one kept in the shared folder."""
+    if own := os.environ.get("PSEUDONYM_KEY"):
+        return own
+    address = os.path.join(shared_dir(spark), "pseudonym_key")
+    if not versions.versions(spark, address):
+        versions.replace_table(spark.createDataFrame([(secrets.token_hex(32),)], "key string"), address)
+    return spark.read.parquet(versions.versions(spark, address)[0]).first().key
 
 
 def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    return pseudonyms.pseudonymise(docs, pseudonym_key()).select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark)).select("doc_id", "text")
 
 
 def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -97,10 +97,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, UPPER, LOWER), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def possible_rules(host: Column, path: Column, path_lengths: Iterable[int]) -> Column:
-    """All keys of a URL: each end of its host at a dot, with each start of its path that some rule is as long as."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+def labels_of(host: Column) -> Column:
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
+def possible_rules(host: Column, path: Column, host_labels: int, path_lengths: Iterable[int]) -> Column:
+    """All keys of a URL: its host's last labels, up to ``host_labels``, with each start of its path that some rule is as long as."""
+    numbers = F.filter(F.sequence(F.lit(1), F.lit(host_labels)), lambda n: n <= labels_of(host))
+    hosts = F.transform(numbers, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
     lengths = F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path))
     return F.flatten(F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, F.substring(path, F.lit(1), n)))))
 
@@ -111,14 +115,15 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     ``rules`` has ``rule`` (host in lower case and start of the path) and ``verdict`` (``allow`` or
     ``block``); rows with a null are ignored, and a rule under both verdicts blocks.  Returns
     ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (then the
-    default).  A null URL, or one without ``://``, has an empty host and path, and no rule fits.
+    default).  A null URL, or one without ``://``, has an empty host and path, and no rule fits.  Repeated rows are judged alike.
     """
     rules = materialize(rules.where("rule is not null and verdict in ('allow', 'block')").select("rule", "verdict"))
     start = F.length(F.substring_index("rule", "/", 1))
     lengths = sorted(r[0] for r in rules.select(F.length("rule") - start).distinct().collect())
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keys = possible_rules(F.col("host"), F.col("path"), lengths) if lengths else F.array().cast("array<string>")
+    host_labels = rules.select(F.max(labels_of(F.substring_index("rule", "/", 1)))).first()[0]
+    keys = possible_rules(F.col("host"), F.col("path"), host_labels, lengths) if lengths else F.array().cast("array<string>")
     universe = split.select(F.explode(keys).alias("key"))
     cascades = {v: build_cascade(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("block", "allow")}
 

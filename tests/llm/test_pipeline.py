@@ -50,6 +50,32 @@ def test_run(spark, corpus):
     assert all(len(r.ids) == r.length for r in packed.select("ids", "length").collect())
 
 
+def test_goes_on_where_it_stopped(spark, corpus, tmp_path, monkeypatch):
+    done = []
+
+    def counted(name, stage):
+        def run(spark, docs, base_dir):
+            done.append(name)
+            if name == "mix sources" and done.count(name) == 1:
+                raise RuntimeError("stopped")
+            return stage(spark, docs, base_dir)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    assert corpus_pipeline.run(spark, corpus, str(tmp_path)).count() > 200
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    assert done == [*names[:4], *names[3:]]
+
+
+def test_empty_tables(spark, make_docs, tmp_path):
+    make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_sequences_keep_the_training_order(spark, make_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(packing, "RANGE_SEQUENCES", 2)
     docs = make_docs([(n, "word " * 200) for n in range(300)])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
+import random
 import re
 
 import pytest
@@ -54,6 +56,23 @@ def test_formats_and_links(replaced):
     assert replaced(*cases, key="k2") != replaced(*cases)
 
 
+def test_valid_numbers_stay_valid(replaced):
+    """The permutation of social security numbers, worked out again without Spark, on thousands of them."""
+    rng = random.Random(2)
+    areas = [n for n in range(1, 900) if n != 666]
+    numbers = {(rng.choice(areas), rng.randrange(1, 100), rng.randrange(1, 10_000)) for _ in range(3000)} | {(1, 1, 1), (899, 99, 9999), (665, 5, 5), (667, 5, 5)}
+
+    def expected(area, group, serial):
+        a, b, of_a, of_b = areas.index(area), (group - 1) * 9999 + serial - 1, 898, 99 * 9999
+        for number in range(1, pseudonyms.ROUNDS + 1):
+            digest = hashlib.sha256(f"k1|{number}|{of_a}|{b}".encode()).hexdigest()
+            a, b, of_a, of_b = b, (a + int(digest[:15], 16) % of_a) % of_a, of_b, of_a
+        return f"{areas[a]:03}-{b // 9999 + 1:02}-{b % 9999 + 1:04}"
+
+    found = replaced(*("%03d-%02d-%04d" % number for number in sorted(numbers)))
+    assert found == [expected(*number) for number in sorted(numbers)] and len(set(found)) == len(numbers)
+
+
 def test_clean_text_stays(replaced):
     clean = [None, "", "No data.", "4111111111111112 has a wrong check digit", "2021-02-30 is no day", "1.2 and 300.1.1.1", "a@b", "version 12, $5", "x" * 200_000, "7 " * 50_000, "Ünï 🙂\n\r\n"]
     assert replaced(*clean) == clean

@@ -30,7 +30,7 @@ def urls():
     hosts = ["example.com", "www.example.com", "WWW.Example.COM", "m.www.example.com", "badexample.com", "x.net", "net", "a.org", "b.a.org", "ba.org", "host.tld", "É.com", "com:80", ""]
     paths = ["", "/", "/en/", "/en/1?x=/es/", "/en", "/es/ok/2", "/es/3#top", "/x", "/xy", "?q=/en/", "#/en/", "/a://b.com/en/"]
     out = [f"{rng.choice(['http', 'https', ''])}://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(600)]
-    return [*out, None, "", "no scheme.com/en/", "://", "mailto:x@example.com", "http://example.com/en/" + "x" * 100_000]
+    return [*out, None, "", "no scheme.com/en/", "://", "mailto:x@example.com", "http://example.com/en/" + "x" * 100_000, "http://" + "a." * 100_000 + "example.com/en/", "http://..com/"]
 
 
 def test_rules_match_a_plain_loop(spark, urls):
