@@ -1,7 +1,8 @@
 """From raw documents to training sequences.
 
-Every stage gets what the one before it kept, written as Parquet and read again, so that a stage
-that fails can be repeated from there.
+Every stage gets what the one before it kept, written as Parquet and read again, so that a run
+that fails can go on from there.  Null and empty texts, repeated rows and rows without ``doc_id`` are
+treated as each stage's operator says; without documents there are no sequences.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import mixing, packing, pseudonyms, quality_classifier, queries, simhash
 from orderlens.session import shared_dir
+from orderlens.sources import versions
 from orderlens.sources.tables import table_path
 
 
@@ -31,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give personal data pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(docs, queries.pseudonym_key())
+    return pseudonyms.pseudonymise(docs, queries.pseudonym_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +61,19 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``sf_dir``; returns the packed pieces with their token ids."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir``; returns the packed pieces with their token ids.
+
+    What each stage keeps is stored in ``folder``, a new one in the shared folder unless given.  A run
+    that stopped goes on where it was when it is given the same folder again.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    folder = os.path.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex[:12]}")
+    folder = folder or os.path.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex[:12]}")
     for number, (_, stage) in enumerate(STAGES):
-        path = os.path.join(folder, str(number))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        address = os.path.join(folder, str(number))
+        if not versions.versions(spark, address):
+            version = versions.new_version(spark, address)
+            stage(spark, docs, sf_dir).write.parquet(version)
+            versions.publish(spark, version)
+        docs = spark.read.parquet(versions.current(spark, address))
     return docs
