@@ -1,10 +1,9 @@
 """Streaming ingest of CSV export files as they arrive.
 
-Each micro-batch holds whole files.  Within the batch, lines are parsed, files
-with a repeated header or a bad date are recorded as rejects, and the accepted
-lines are written under ``batch_id=<n>``, replacing whatever an interrupted
-attempt of the same batch left behind.  The checkpoint records which files were
-committed, so a restart neither skips nor repeats a file.
+Each micro-batch holds whole files.  Its lines are parsed once and written under ``batch_id=<n>``,
+replacing whatever an interrupted attempt of the same batch left behind.  Files with a repeated header
+or a bad date are then found among the stored lines and recorded as rejects, which readers leave out.
+The checkpoint records which files were committed, so a restart neither skips nor repeats a file.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlens.schema import LINE_COLUMNS, LINE_SCHEMA
 from orderlens.sources import csv_export
 from orderlens.sources.tables import EXPORT_LINES
-from orderlens.streaming.common import job_dir, path_exists, run_until_caught_up, table_stream
+from orderlens.streaming.common import BATCH_BYTES, job_dir, path_exists, run_until_caught_up, table_stream
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -28,23 +28,16 @@ EXPORT_SCHEMA = T.StructType(
 
 
 def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch of export lines and write accepted lines and rejects."""
-    batch.persist()
-    try:
-        parsed = csv_export.parsed_lines(batch, trim_text=True)
-        rejects = csv_export.rejected_files(parsed)
-        part = f"batch_id={batch_id}"
-        rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", part))
-        stored_rejects = batch.sparkSession.read.parquet(os.path.join(out_dir, "rejects", part))
-        accepted = csv_export.accepted_lines(parsed, stored_rejects).drop("line_no")
-        accepted.write.mode("overwrite").parquet(os.path.join(out_dir, "lines", part))
-    finally:
-        batch.unpersist()
-
-
-def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True):
+    """Parse one micro-batch of export lines, store the lines and record the rejected files."""
+    lines, rejects = (os.path.join(out_dir, name, f"batch_id={batch_id}") for name in ("lines", "rejects"))
+    csv_export.parsed_lines(batch, trim_text=True).write.mode("overwrite").parquet(lines)
+    stored = batch.sparkSession.read.parquet(lines)
+    csv_export.rejected_files(stored).write.mode("overwrite").parquet(rejects)
+
+
+def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, batch_bytes: int = BATCH_BYTES):
     """Start the ingest stream over ``source_dir``; returns the streaming query."""
-    stream = table_stream(spark, source_dir, EXPORT_LINES, EXPORT_SCHEMA)
+    stream = table_stream(spark, source_dir, EXPORT_LINES, EXPORT_SCHEMA, batch_bytes)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, out_dir))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
@@ -60,7 +53,8 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, lines_dir):
         return spark.createDataFrame([], _lines_schema())
     # Lines of one export file can come in several batches, so a file rejected in any of them is left out.
-    return spark.read.parquet(lines_dir).drop("batch_id").join(rejected_files(spark, out_dir), "file_name", "left_anti")
+    lines = spark.read.parquet(lines_dir).select("file_name", *LINE_COLUMNS)
+    return lines.join(rejected_files(spark, out_dir), "file_name", "left_anti")
 
 
 def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -69,8 +63,6 @@ def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _lines_schema() -> T.StructType:
-    from orderlens.schema import LINE_SCHEMA
-
     return T.StructType([T.StructField("file_name", T.StringType())] + list(LINE_SCHEMA.fields))
 
 
