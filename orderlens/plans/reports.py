@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import enrich, forecast, insights, lines, quality, reports
+from orderlens.operators import customers, enrich, forecast, insights, lines, products, quality, reports
 from orderlens.sources import fact_store, tables, versions
 
 FACT, SUMMARY = "fact_sales", "exec_summary"
@@ -301,3 +301,21 @@ def fact_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     stored_summary(spark, base_dir)
     return stored_fact(spark, base_dir).select(*RELOAD_COLUMNS)
+
+
+# ---------------------------------------------------------------- products and customers
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that orders contain together, with their lift."""
+    return products.bought_together(_fact(spark, base_dir))
+
+
+def revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each category's revenue changed against the year before."""
+    return products.revenue_bridge(_fact(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each quarter's new customers order again later."""
+    return customers.customer_retention(_fact(spark, base_dir))

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.operators import changes, enrich, insights, marts, quality, reports, slicing
+from orderlens.operators import changes, customers, enrich, history, insights, marts, products, quality, reports, slicing
 from orderlens.plans import changes as change_jobs
 from orderlens.plans import dashboard, sql_models
 from orderlens.plans import reports as report_jobs
 from tests.compare import compare_with_sql, duck_connection
 
-SQL_MODULES = [changes, enrich, insights, marts, quality, reports, slicing]
+SQL_MODULES = [changes, customers, enrich, history, insights, marts, products, quality, reports, slicing]
 JOB_MODULES = [change_jobs, dashboard, sql_models, report_jobs]
 SKIP = {"FACT_LINES_SQL", "STAGED_LINES_SQL"}
 
