@@ -319,3 +319,8 @@ def revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of each quarter's new customers order again later."""
     return customers.customer_retention(_fact(spark, base_dir))
+
+
+def customer_reorder_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's chance of ordering again soon, with a backtest."""
+    return customers.customer_reorder_odds(_fact(spark, base_dir))
