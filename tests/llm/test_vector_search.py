@@ -22,6 +22,7 @@ def slow_best(rows, query_ids, k):
 
 @pytest.mark.parametrize("block", [4096, 70])
 def test_best_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "INDEX_PART", 50)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", block)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 9)
     rng = np.random.default_rng(4)
@@ -40,3 +41,20 @@ def test_few_candidates_and_empty_tables(spark):
     found = vector_search.top_k(vectors.where("vec_id = 1"), vectors, 5)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3), (1, 2, 3, 0)]
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_reads_fewer_postings_than_there_are():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * rng.normal(0, 0.125, (1000, 64))).astype(np.int64)
+    queries = vectors[:20] + rng.integers(-9, 9, (20, 64))
+    index = vector_search.segments(vectors)
+    postings = sum(int(segment.postings.sum()) for segment in index)
+    assert postings == np.count_nonzero(vectors)
+    scores = vectors @ queries.T
+    floor = np.full(20, -np.inf)
+    for _ in range(2):
+        j, i, read = vector_search.possible_members(queries.astype(float), index, 1000, 1, floor)
+        assert {(n, int(scores[:, n].argmax())) for n in range(20)} <= set(zip(i.tolist(), j.tolist(), strict=True))
+        assert read < 0.9 * postings
+        floor = scores.max(0).astype(float)
+    assert vector_search.possible_members(queries.astype(float), index, 1000, 1, floor + 1e9)[2] < 0.1 * postings
