@@ -28,6 +28,11 @@ class WordMemo(dict):
         return value
 
 
+def release_memory() -> None:
+    """Return the memory of batches that are done with; Python workers live on and would keep it beside later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable], schema: T.StructType) -> DataFrame:
     """Turn each row of ``df`` into any number of rows of ``schema``.
 
@@ -46,6 +51,8 @@ def map_rows(df: DataFrame, start: Callable[[], Callable], schema: T.StructType)
                     yield as_batch(found, arrow)
                     found = []
             yield as_batch(found, arrow)
+        batch = None
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.batches import WordMemo, map_rows
+from orderlens.llm.batches import WordMemo, map_rows, release_memory
 
 #: Labelled documents to learn from at most, drawn by a hash of their ids.
 SAMPLE = 20_000
@@ -184,7 +184,10 @@ def learn(docs: DataFrame, labels: DataFrame, features: Callable, sample: int =
 
     def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        machine = fit([np.array(x.values) for x in table["features"]], table["label"].to_numpy())
+        rows, label = [np.array(x.values) for x in table["features"]], table["label"].to_numpy().copy()
+        del table
+        release_memory()
+        machine = fit(rows, label)
         columns = [pa.array([x.tobytes()]) for x in (machine.weights, machine.vectors)]
         yield pa.RecordBatch.from_arrays([*columns, pa.array([machine.constant])], ["weights", "vectors", "constant"])
 
@@ -219,5 +222,7 @@ def keep(docs: DataFrame, machine: Machine, features: Callable, columns: list[st
             rows = zip(*(batch.column(batch.schema.names.index(c)) for c in columns), strict=True)
             kept = [machine.score(places_of(features(*(v.as_py() for v in row)), memo)) >= threshold for row in rows]
             yield batch.filter(pa.array(kept, pa.bool_()))
+        batch = rows = None
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)
