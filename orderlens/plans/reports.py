@@ -31,7 +31,8 @@ def report_table(report: DataFrame, base_dir: str, name: str, order_by: list[str
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched sales fact over all order lines, stored by order year; it replaces the one of an earlier run."""
     fact = enrich.fact_sales(_fact(spark, base_dir))
-    return versions.replace_table(fact, versions.address_of(spark, base_dir, FACT), partition_by=fact_store.FACT_PARTITION)
+    address = versions.address_of(spark, base_dir, FACT)
+    return versions.replace_table(fact_store.dealt_by_year(fact), address, partition_by=fact_store.FACT_PARTITION)
 
 
 def clean_labels(spark: SparkSession, base_dir: str) -> DataFrame:

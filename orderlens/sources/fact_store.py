@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 
 FACT_PARTITION = "order_year"
 
+#: Parts that each year is dealt into, so that a year with most of the lines divides too.
+YEAR_PARTS = 16
+
+
+def dealt_by_year(fact: DataFrame) -> DataFrame:
+    """The same lines, gathered by order year in partitions of Spark's advisory size.
+
+    A writer sorts all lines of a task by year, in memory.  Tasks that read whole files would hold
+    millions of wide lines for that.
+    """
+    part = F.pmod(F.hash("row_id"), F.lit(YEAR_PARTS))
+    return fact.withColumn("_part", part).hint("rebalance", FACT_PARTITION, "_part").drop("_part")
+
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact as Parquet partitioned by order year, so that readers of some years skip the others."""
-    fact.write.partitionBy(FACT_PARTITION).parquet(path)
+    dealt_by_year(fact).write.partitionBy(FACT_PARTITION).parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -70,6 +70,22 @@ def test_stored_fact_is_replaced_by_a_rerun(spark):
     assert [r.row_id for r in reports.stored_fact(spark, other).collect()] == [7]
 
 
+def test_no_task_writes_a_whole_large_year(spark):
+    """All lines come from one task and nearly all are of one year."""
+    fact = spark.range(4000).selectExpr("id as row_id", "if(id < 9, null, 2023) as order_year").coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="orderlens-fact-"), "fact")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join parts as small as these again
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        fact_store.write_fact(fact, path)
+    finally:
+        spark.conf.set(merging, before)
+    stored = fact_store.read_fact(spark, path, ["row_id", "order_year"])
+    assert sorted(stored.collect(), key=lambda r: r.row_id) == fact.collect()
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 2000
+
+
 def test_a_run_that_fails_halfway_changes_nothing(spark):
     address = tempfile.mkdtemp(prefix="orderlens-versions-")
     versions.replace_table(spark.range(3), address)
